@@ -32,33 +32,47 @@ def file_load_plan(listing: DataFrame, lines: DataFrame | None = None) -> DataFr
     return plan.select(*cols)
 
 
-def read_delivered_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read delivered CSV files by position, all 18 fields as text, with the file name
-    and the data line number of each line.
+def csv_reader(spark: SparkSession, streaming: bool = False):
+    """A reader bound to the delivered-file layout: 18 text fields by position."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schemas.FEED_TEXT).options(**CSV_OPTIONS)
+
+
+def with_file_position(scan: DataFrame) -> DataFrame:
+    """File name, split start and scan position of each line of a CSV scan; must be
+    applied to the scan itself, before anything reorders its rows."""
+    return scan.select(F.col("_metadata.file_name").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_split"),
+                       F.monotonically_increasing_id().alias("_row"),
+                       *schemas.FEED_FIELDS)
+
+
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Turn scan positions into data line numbers (from 1) within each file.
 
-    Spark's CSV source has no row index, so the line number is rebuilt from the scan
-    itself: every file split is read in order by one task, so a row's position inside
-    its split is its ``monotonically_increasing_id`` minus the split's first id, and the
-    rows of earlier splits of the same file come from a small per-split count. The split
-    table has one row per split, so the join never moves the data itself.
+    Every file split is read in order by one task, so a row's place inside its split is
+    its ``_row`` minus the split's first ``_row``; rows of earlier splits of the same
+    file come from a per-split count. The split table has one row per split, so the join
+    never moves the data itself.
     """
-    scan = (spark.read.schema(schemas.FEED_TEXT).options(**CSV_OPTIONS).csv(paths)
-            .select(F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.file_block_start").alias("_split"),
-                    F.monotonically_increasing_id().alias("_row"),
-                    *schemas.FEED_FIELDS))
-    splits = scan.groupBy("file_name", "_split").agg(F.min("_row").alias("_first"),
-                                                   F.count(F.lit(1)).alias("_n"))
+    splits = positioned.groupBy("file_name", "_split").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (scan.join(splits.select("file_name", "_split", "_first", "_before"),
-                      ["file_name", "_split"])
+    return (positioned.join(splits.select("file_name", "_split", "_first", "_before"),
+                            ["file_name", "_split"])
             .select("file_name",
                     (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
                     *schemas.FEED_FIELDS))
 
 
+def read_delivered_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read delivered CSV files by position, all 18 fields as text, with the file name
+    and the data line number of each line (Spark's CSV source has no row index)."""
+    return number_lines(with_file_position(csv_reader(spark).csv(paths)))
+
+
 def type_lines(lines: DataFrame) -> DataFrame:
     """Delivered lines with ``_accepted`` and the typed age; text fields untouched."""
     return (lines.withColumn("_accepted", age_accepted(F.col("age")))

@@ -16,6 +16,7 @@ Tables come in three kinds:
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -54,12 +55,25 @@ class TableDroppedError(RuntimeError):
     """Raised when a dropped table is read."""
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory."""
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster it must be set: a machine-local folder would vanish with its executor.
+    A local-mode session without it (a test, a laptop) gets a fresh temporary folder.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; warehouses need a shared folder")
-    return f"{base.rstrip('/')}/skyledger-{uuid.uuid4().hex}"
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; warehouses need a shared folder")
+        base = tempfile.mkdtemp(prefix="skyledger-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
+    return base.rstrip("/")
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """A fresh folder under the shared checkpoint directory."""
+    return f"{shared_dir(spark)}/skyledger-{uuid.uuid4().hex}"
 
 
 class Warehouse:
