@@ -15,6 +15,7 @@ the same batch. ``on_write`` is called after every table write (useful to test t
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -66,25 +67,35 @@ def _audit_rows(wh: Warehouse, batch_id: int, entries: list[tuple[str, int]],
 # ---- bronze ------------------------------------------------------------------------------
 
 def load_bronze(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
-                only_files: list[str] | None = None, on_write: Hook = None) -> RunResult:
+                only_files: list[str] | None = None, on_write: Hook = None,
+                run_id: str | None = None) -> RunResult:
     """Load the files landed by ``clock`` that were never loaded, in landing order."""
-    spark = wh.spark
-    batch = wh.next_batch_id()
-    loaded = wh.read("loaded_files").select("file_name", "load_seq")
+    loaded = wh.read("loaded_files").select("file_name")
     landed = (delivery.listing().where(F.col("landed_at") <= F.lit(clock))
               .groupBy("file_name").agg(F.min("landed_at").alias("landed_at")))
     if only_files is not None:
         landed = landed.where(F.col("file_name").isin(only_files))
     # The new-file list is stage metadata (a few files per run), so it comes to the
     # driver: it names the paths to read and its size is known before it is broadcast.
-    new_files = (landed.join(loaded, "file_name", "left_anti")
-                 .orderBy("landed_at", "file_name").collect())
-    last_seq = max_key(loaded, "load_seq")
+    new_files = [(r.file_name, r.landed_at) for r in
+                 landed.join(loaded, "file_name", "left_anti")
+                 .orderBy("landed_at", "file_name").collect()]
+    lines = delivery.lines([name for name, _ in new_files])
+    return write_bronze(wh, new_files, lines, clock, on_write, run_id=run_id)
+
+
+def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.datetime,
+                 on_write: Hook = None, run_id: str | None = None,
+                 source_epoch: int | None = None) -> RunResult:
+    """Type the delivered ``lines`` of ``new_files`` ((name, landed_at) in load order) and
+    commit raw rows, rejects and the loaded-file records as one batch."""
+    spark = wh.spark
+    batch = wh.next_batch_id()
+    last_seq = max_key(wh.read("loaded_files"), "load_seq")
     files = spark.createDataFrame(
-        [(r.file_name, last_seq + i + 1, r.landed_at) for i, r in enumerate(new_files)],
+        [(name, last_seq + i + 1, landed) for i, (name, landed) in enumerate(new_files)],
         "file_name string, _file_seq bigint, landed_at timestamp_ntz")
-    names = [r.file_name for r in new_files]
-    typed = (delivery.lines(names).join(F.broadcast(files.drop("landed_at")), "file_name")
+    typed = (lines.join(F.broadcast(files.drop("landed_at")), "file_name")
              .withColumn("_accepted", age_accepted(F.col("age")))
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
@@ -104,8 +115,10 @@ def load_bronze(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
         _after_write(on_write, "loaded_files")
     finally:
         typed.unpersist()
+    names = [name for name, _ in new_files]
     wh.commit(batch, "bronze", ["raw_airline_data", "rejected_rows", "loaded_files"], clock,
-              "CALL raw.load_raw_data()", note=",".join(names))
+              "CALL raw.load_raw_data()", note=",".join(names), run_id=run_id,
+              source_epoch=source_epoch)
     return RunResult("bronze", batch, {"files": len(names)})
 
 
@@ -136,7 +149,8 @@ def silver_bookings(pending: DataFrame) -> DataFrame:
         "flight_status", "ticket_type", "_file_seq")
 
 
-def process_silver(wh: Warehouse, clock: dt.datetime, on_write: Hook = None) -> RunResult:
+def process_silver(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
+                   run_id: str | None = None) -> RunResult:
     """Split pending raw rows into the three silver tables in one commit."""
     batch = wh.next_batch_id()
     after = wh.consumed_upto("silver")
@@ -173,7 +187,8 @@ def process_silver(wh: Warehouse, clock: dt.datetime, on_write: Hook = None) ->
     _after_write(on_write, "audit_log")
     wh.commit(batch, "silver", ["staging_passengers", "staging_airports",
                                 "staging_flight_bookings", "audit_log"], clock,
-              "CALL staging.process_silver_layer()", consumed_upto=max(raw_batches, default=after))
+              "CALL staging.process_silver_layer()", consumed_upto=max(raw_batches, default=after),
+              run_id=run_id)
     msg = silver_status_message(counts["passengers"], counts["airports"], counts["bookings"])
     return RunResult("silver", batch, counts, msg)
 
@@ -189,7 +204,7 @@ def insert_images(changes: DataFrame, cols: list[str]) -> DataFrame:
     return net.where(F.col("_net") > 0).drop("_net")
 
 
-def _upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
+def upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
                       natural: str, key: str, attrs: list[str]) -> None:
     """Type-1 upsert: matched rows take the new attributes and keep their key; new rows
     get keys above every key ever issued, in natural-key order."""
@@ -245,7 +260,7 @@ def refresh_metrics(current: DataFrame, fact: DataFrame, clock: dt.datetime, bat
 
 
 def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
-                 metrics_null_keys: str = "match") -> RunResult:
+                 metrics_null_keys: str = "match", run_id: str | None = None) -> RunResult:
     """Dimensions, then fact, then metrics, then the audit row, in one commit."""
     batch = wh.next_batch_id()
     after = wh.consumed_upto("gold")
@@ -256,13 +271,13 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     p_rows = p_images.select("passenger_id",
                              full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
                              "nationality", "_inserted_in")
-    _upsert_dimension(wh, "dim_passengers", batch, p_rows, "passenger_id", "passenger_key",
+    upsert_dimension(wh, "dim_passengers", batch, p_rows, "passenger_id", "passenger_key",
                       ["full_name", "nationality"])
     _after_write(on_write, "dim_passengers")
     a_images = insert_images(wh.history("staging_airports", after_batch=after),
                              schemas.AIRPORT_COLS)
     a_rows = a_images.select("airport_name", "country_name", "continent", "_inserted_in")
-    _upsert_dimension(wh, "dim_airports", batch, a_rows, "airport_name", "airport_key",
+    upsert_dimension(wh, "dim_airports", batch, a_rows, "airport_name", "airport_key",
                       ["country_name", "continent"])
     _after_write(on_write, "dim_airports")
 
@@ -287,7 +302,7 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     _after_write(on_write, "audit_log")
     wh.commit(batch, "gold", ["dim_passengers", "dim_airports", "fact_bookings",
                               "agg_daily_booking_metrics", "audit_log"], clock,
-              "CALL core.process_gold_layer()", consumed_upto=silver_upto)
+              "CALL core.process_gold_layer()", consumed_upto=silver_upto, run_id=run_id)
     return RunResult("gold", batch, {"fact_rows_added": added},
                      f"Gold OK — fact rows added: {added}")
 
@@ -296,12 +311,19 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
 
 def daily_run(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
               only_files: list[str] | None = None, on_write: Hook = None,
-              metrics_null_keys: str = "match") -> list[RunResult]:
-    """Bronze, silver and gold in order over everything pending; the first failing
-    layer stops the run (its exception propagates) and leaves nothing visible."""
-    return [load_bronze(wh, delivery, clock, only_files, on_write),
-            process_silver(wh, clock, on_write),
-            process_gold(wh, clock, on_write, metrics_null_keys)]
+              metrics_null_keys: str = "match", run_id: str | None = None) -> list[RunResult]:
+    """Bronze, silver and gold in order over everything pending.
+
+    The first failing layer stops the run (its exception propagates) and leaves nothing
+    of its own visible. Calling again with the same ``run_id`` retries that run: layers
+    that already committed under it are skipped, so a retry never repeats their audit
+    rows. A new ``run_id`` (the default) is a new run, even with nothing pending.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    steps = (("bronze", lambda: load_bronze(wh, delivery, clock, only_files, on_write, run_id)),
+             ("silver", lambda: process_silver(wh, clock, on_write, run_id)),
+             ("gold", lambda: process_gold(wh, clock, on_write, metrics_null_keys, run_id)))
+    return [step() for layer, step in steps if not wh.layer_done(layer, run_id)]
 
 
 def load_plan_rows(delivery: Delivery) -> list:

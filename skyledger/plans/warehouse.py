@@ -146,11 +146,12 @@ def rerun_after_failure(spark: SparkSession, data_dir: str,
         if table == fail_after:
             raise Stop(table)
 
+    run_id = "retried-run"
     try:
-        layers.daily_run(wh, dlv, clock, on_write=stop)
+        layers.daily_run(wh, dlv, clock, on_write=stop, run_id=run_id)
     except Stop:
         pass
-    layers.daily_run(Warehouse(spark, wh.root), dlv, clock)
+    layers.daily_run(Warehouse(spark, wh.root), dlv, clock, run_id=run_id)
     return layers.table_sizes(Warehouse(spark, wh.root))
 
 

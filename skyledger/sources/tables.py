@@ -29,7 +29,7 @@ RUN_LOG = schemas.struct(
     ("batch_id", schemas.L), ("layer", schemas.S), ("table_name", schemas.S),
     ("event", schemas.S), ("query_text", schemas.S), ("start_time", schemas.TS),
     ("commit_time", schemas.TS), ("consumed_upto", schemas.L), ("source_epoch", schemas.L),
-    ("note", schemas.S))
+    ("note", schemas.S), ("run_id", schemas.S))
 
 TABLES = {
     "raw_airline_data": (schemas.struct(*[(f.name, f.dataType) for f in schemas.RAW.fields],
@@ -117,16 +117,20 @@ class Warehouse:
     def consumed_upto(self, layer: str) -> int:
         return max((r.consumed_upto or 0 for r in self.commits(layer=layer)), default=0)
 
+    def layer_done(self, layer: str, run_id: str) -> bool:
+        """True when ``layer`` already committed as part of the run ``run_id``."""
+        return any(r.run_id == run_id for r in self.commits(layer=layer))
+
     def epoch_done(self, layer: str, epoch: int) -> bool:
         return any(r.source_epoch == epoch for r in self.commits(layer=layer))
 
     def commit(self, batch_id: int, layer: str, tables: list[str], clock: dt.datetime,
                query_text: str, consumed_upto: int | None = None,
                source_epoch: int | None = None, note: str | None = None,
-               event: str = "COMMIT") -> None:
+               event: str = "COMMIT", run_id: str | None = None) -> None:
         """Make a batch visible: one small file appended last, after every table write."""
         rows = [(batch_id, layer, t, event, query_text, clock, clock, consumed_upto,
-                 source_epoch, note) for t in tables]
+                 source_epoch, note, run_id) for t in tables]
         (self.spark.createDataFrame(rows, RUN_LOG).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/run_log"))
         self._log_rows = None
