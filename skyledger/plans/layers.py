@@ -80,6 +80,11 @@ def load_bronze(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
     new_files = [(r.file_name, r.landed_at) for r in
                  landed.join(loaded, "file_name", "left_anti")
                  .orderBy("landed_at", "file_name").collect()]
+    if not new_files:
+        # Nothing landed since the last load: record the run, write no table.
+        wh.commit(wh.next_batch_id(), "bronze", [], clock, "CALL raw.load_raw_data()",
+                  note="", run_id=run_id)
+        return RunResult("bronze", 0, {"files": 0})
     lines = delivery.lines([name for name, _ in new_files])
     return write_bronze(wh, new_files, lines, clock, on_write, run_id=run_id)
 
@@ -160,6 +165,11 @@ def process_silver(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
                                                                   "arrival_airport",
                                                                   "pilot_name",
                                                                   "passenger_status")]
+    written = []
+    if not raw_batches:
+        # Nothing pending (known from the run log alone): only the audit rows are written.
+        counts = {"passengers": 0, "airports": 0, "bookings": 0}
+        return _finish_silver(wh, batch, counts, written, clock, on_write, after, run_id)
     # One consistent copy of the pending rows feeds all three entities and the counts.
     pending = (wh.read_batches("raw_airline_data", raw_batches).select(*needed)
                .persist(StorageLevel.MEMORY_AND_DISK))
@@ -176,19 +186,26 @@ def process_silver(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
                  schemas.AIRPORT_COLS)):
             classified = classify(wh.read(table), src, keys, attrs)
             wh.write(table, batch, upsert_changes(classified, cols))
+            written.append(table)
             _after_write(on_write, table)
         wh.write("staging_flight_bookings", batch, silver_bookings(pending))
+        written.append("staging_flight_bookings")
         _after_write(on_write, "staging_flight_bookings")
     finally:
         pending.unpersist()
+    return _finish_silver(wh, batch, counts, written, clock, on_write, max(raw_batches), run_id)
+
+
+def _finish_silver(wh: Warehouse, batch: int, counts: dict, written: list[str],
+                   clock: dt.datetime, on_write: Hook, consumed: int,
+                   run_id: str | None) -> RunResult:
+    """Audit rows, then the commit that makes the silver batch visible."""
     entries = list(zip(SILVER_PROCS, (counts["passengers"], counts["airports"],
                                       counts["bookings"])))
     wh.write("audit_log", batch, _audit_rows(wh, batch, entries, clock))
     _after_write(on_write, "audit_log")
-    wh.commit(batch, "silver", ["staging_passengers", "staging_airports",
-                                "staging_flight_bookings", "audit_log"], clock,
-              "CALL staging.process_silver_layer()", consumed_upto=max(raw_batches, default=after),
-              run_id=run_id)
+    wh.commit(batch, "silver", written + ["audit_log"], clock,
+              "CALL staging.process_silver_layer()", consumed_upto=consumed, run_id=run_id)
     msg = silver_status_message(counts["passengers"], counts["airports"], counts["bookings"])
     return RunResult("silver", batch, counts, msg)
 
@@ -218,11 +235,14 @@ def upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
     wh.write(table, batch, upsert_changes(fresh.unionByName(kept), cols))
 
 
-def _read_with(wh: Warehouse, table: str, batch: int) -> DataFrame:
-    """A table as committed plus the batch this run has staged for it."""
+def _read_with(wh: Warehouse, table: str, batch: int, staged=None) -> DataFrame:
+    """A table as committed plus the batch this run has staged for it (when ``staged``,
+    the tables this run wrote, is given and names it)."""
     from skyledger.operators.changes import state_as_of, expand_copies
     cols = [f.name for f in wh.tables[table][0].fields]
-    batches = wh.committed_batches(table) + [batch]
+    batches = wh.committed_batches(table)
+    if staged is None or table in staged:
+        batches = batches + [batch]
     hist = wh.read_batches(table, batches)
     if wh.kind(table) == "append":
         return hist.select(*cols)
@@ -265,7 +285,29 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     batch = wh.next_batch_id()
     after = wh.consumed_upto("gold")
     silver_upto = max((r.batch_id for r in wh.commits(layer="silver")), default=after)
+    written, added = [], 0
+    pending = any(wh.committed_batches(t, after_batch=after) for t in
+                  ("staging_passengers", "staging_airports", "staging_flight_bookings"))
+    if pending:
+        added = _gold_changes(wh, batch, after, on_write)
+        written = ["dim_passengers", "dim_airports", "fact_bookings"]
+    # Every run recounts the whole fact and restamps every group, pending changes or not.
+    metrics = refresh_metrics(wh.read("agg_daily_booking_metrics"),
+                              _read_with(wh, "fact_bookings", batch, written), clock, batch,
+                              metrics_null_keys)
+    wh.write("agg_daily_booking_metrics", batch, metrics)
+    _after_write(on_write, "agg_daily_booking_metrics")
+    wh.write("audit_log", batch, _audit_rows(wh, batch, [(GOLD_PROC, added)], clock))
+    _after_write(on_write, "audit_log")
+    wh.commit(batch, "gold", written + ["agg_daily_booking_metrics", "audit_log"], clock,
+              "CALL core.process_gold_layer()", consumed_upto=silver_upto, run_id=run_id)
+    return RunResult("gold", batch, {"fact_rows_added": added},
+                     f"Gold OK — fact rows added: {added}")
 
+
+def _gold_changes(wh: Warehouse, batch: int, after: int, on_write: Hook) -> int:
+    """Fold silver changes after batch ``after`` into both dimensions and the fact;
+    returns the fact rows added."""
     p_images = insert_images(wh.history("staging_passengers", after_batch=after),
                              schemas.PASSENGER_COLS)
     p_rows = p_images.select("passenger_id",
@@ -291,20 +333,7 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     fact_new = assign_keys(resolved, "booking_key", ["batch_id", "_file_seq", "line_no"], issued)
     wh.write("fact_bookings", batch, fact_new)
     _after_write(on_write, "fact_bookings")
-    added = _count_written(wh, "fact_bookings", batch)
-
-    metrics = refresh_metrics(wh.read("agg_daily_booking_metrics"),
-                              _read_with(wh, "fact_bookings", batch), clock, batch,
-                              metrics_null_keys)
-    wh.write("agg_daily_booking_metrics", batch, metrics)
-    _after_write(on_write, "agg_daily_booking_metrics")
-    wh.write("audit_log", batch, _audit_rows(wh, batch, [(GOLD_PROC, added)], clock))
-    _after_write(on_write, "audit_log")
-    wh.commit(batch, "gold", ["dim_passengers", "dim_airports", "fact_bookings",
-                              "agg_daily_booking_metrics", "audit_log"], clock,
-              "CALL core.process_gold_layer()", consumed_upto=silver_upto, run_id=run_id)
-    return RunResult("gold", batch, {"fact_rows_added": added},
-                     f"Gold OK — fact rows added: {added}")
+    return _count_written(wh, "fact_bookings", batch)
 
 
 # ---- daily run -----------------------------------------------------------------------------

@@ -20,7 +20,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F, types as T
 
 from skyledger import schemas
 from skyledger.operators.changes import state_as_of, expand_copies
@@ -130,10 +130,15 @@ class Warehouse:
                event: str = "COMMIT", run_id: str | None = None) -> None:
         """Make a batch visible: one small file appended last, after every table write."""
         rows = [(batch_id, layer, t, event, query_text, clock, clock, consumed_upto,
-                 source_epoch, note, run_id) for t in tables]
-        (self.spark.createDataFrame(rows, RUN_LOG).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/run_log"))
-        self._log_rows = None
+                 source_epoch, note, run_id) for t in tables or [None]]
+        written = self.spark.createDataFrame(rows, RUN_LOG)
+        written.coalesce(1).write.mode("append").parquet(f"{self.root}/run_log")
+        if self._log_rows is not None:
+            # One writer per warehouse at a time: keep the cached log instead of
+            # listing and reading every run-log file again.
+            names = RUN_LOG.fieldNames()
+            self._log_rows = sorted(self._log_rows + [Row(**dict(zip(names, r))) for r in rows],
+                                    key=lambda r: (r.batch_id, r.table_name or ""))
 
     # ---- storage ---------------------------------------------------------------------
     def schema(self, table: str) -> T.StructType:
