@@ -16,17 +16,23 @@ def _silver_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_passengers_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Passenger ids whose booking count ranks within the top ``k``, ties kept.
 
-    The k-th largest count comes from a distributed top-k (k numbers reach the driver);
-    the ranking window then runs only over the ids at or above it, never over every
-    passenger."""
+    The k-th largest count comes from a distributed top-k (k numbers reach the driver).
+    Ranks are computed over the distinct counts at or above it (at most k values, so
+    that window is tiny) and joined back by count; no window ever runs over passengers.
+    """
     counts = _silver_bookings(spark, data_dir).groupBy("passenger_id").agg(
         F.count(F.lit(1)).alias("bookings"))
     top = counts.orderBy(F.desc("bookings")).limit(k).agg(F.min("bookings")).first()[0]
     if top is None:
         return counts.where(F.lit(False)).withColumn("booking_rank", F.lit(0))
     hot = counts.where(F.col("bookings") >= F.lit(top))
-    rank = F.rank().over(Window.orderBy(F.desc("bookings")))
-    return hot.withColumn("booking_rank", rank.cast("int"))
+    per_count = hot.groupBy("bookings").agg(F.count(F.lit(1)).alias("_ids"))
+    above = Window.orderBy(F.desc("bookings")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_count.select(
+        "bookings", (F.coalesce(F.sum("_ids").over(above), F.lit(0)) + 1).cast("int")
+        .alias("booking_rank"))
+    return hot.join(F.broadcast(ranks), "bookings").select("passenger_id", "bookings",
+                                                           "booking_rank")
 
 
 def passenger_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
