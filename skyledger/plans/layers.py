@@ -222,17 +222,20 @@ def insert_images(changes: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
-                      natural: str, key: str, attrs: list[str]) -> None:
+                      natural: str, key: str, attrs: list[str]) -> int:
     """Type-1 upsert: matched rows take the new attributes and keep their key; new rows
-    get keys above every key ever issued, in natural-key order."""
+    get keys above every key ever issued, in natural-key order. Returns the largest key
+    issued so far, for the commit to record."""
     src = latest_per_key(images, [natural], ["_inserted_in"] + attrs, attrs)
     cols = [key, natural] + attrs
     classified = classify(wh.read(table), src, [natural], attrs, carry_cols=[key])
-    issued = max_key(wh.history(table), key)
+    issued = wh.issued_key(table, key)
     fresh = assign_keys(classified.where(F.col("_outcome") == INSERTED), key, [natural], issued)
     kept = (classified.where(F.col("_outcome") != INSERTED)
             .withColumn(key, F.col(f"_old_{key}")))
     wh.write(table, batch, upsert_changes(fresh.unionByName(kept), cols))
+    # Only this batch's partition is read back: the new keys are all above ``issued``.
+    return max(issued, max_key(wh.spark.read.parquet(wh.partition_path(table, batch)), key))
 
 
 def _read_with(wh: Warehouse, table: str, batch: int, staged=None) -> DataFrame:
@@ -285,11 +288,11 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     batch = wh.next_batch_id()
     after = wh.consumed_upto("gold")
     silver_upto = max((r.batch_id for r in wh.commits(layer="silver")), default=after)
-    written, added = [], 0
+    written, added, key_high = [], 0, {}
     pending = any(wh.committed_batches(t, after_batch=after) for t in
                   ("staging_passengers", "staging_airports", "staging_flight_bookings"))
     if pending:
-        added = _gold_changes(wh, batch, after, on_write)
+        added, key_high = _gold_changes(wh, batch, after, on_write)
         written = ["dim_passengers", "dim_airports", "fact_bookings"]
     # Every run recounts the whole fact and restamps every group, pending changes or not.
     metrics = refresh_metrics(wh.read("agg_daily_booking_metrics"),
@@ -300,27 +303,29 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     wh.write("audit_log", batch, _audit_rows(wh, batch, [(GOLD_PROC, added)], clock))
     _after_write(on_write, "audit_log")
     wh.commit(batch, "gold", written + ["agg_daily_booking_metrics", "audit_log"], clock,
-              "CALL core.process_gold_layer()", consumed_upto=silver_upto, run_id=run_id)
+              "CALL core.process_gold_layer()", consumed_upto=silver_upto, run_id=run_id,
+              key_high=key_high)
     return RunResult("gold", batch, {"fact_rows_added": added},
                      f"Gold OK — fact rows added: {added}")
 
 
-def _gold_changes(wh: Warehouse, batch: int, after: int, on_write: Hook) -> int:
+def _gold_changes(wh: Warehouse, batch: int, after: int,
+                  on_write: Hook) -> tuple[int, dict[str, int]]:
     """Fold silver changes after batch ``after`` into both dimensions and the fact;
-    returns the fact rows added."""
+    returns the fact rows added and the largest key issued per table."""
     p_images = insert_images(wh.history("staging_passengers", after_batch=after),
                              schemas.PASSENGER_COLS)
     p_rows = p_images.select("passenger_id",
                              full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
                              "nationality", "_inserted_in")
-    upsert_dimension(wh, "dim_passengers", batch, p_rows, "passenger_id", "passenger_key",
-                      ["full_name", "nationality"])
+    high_p = upsert_dimension(wh, "dim_passengers", batch, p_rows, "passenger_id",
+                              "passenger_key", ["full_name", "nationality"])
     _after_write(on_write, "dim_passengers")
     a_images = insert_images(wh.history("staging_airports", after_batch=after),
                              schemas.AIRPORT_COLS)
     a_rows = a_images.select("airport_name", "country_name", "continent", "_inserted_in")
-    upsert_dimension(wh, "dim_airports", batch, a_rows, "airport_name", "airport_key",
-                      ["country_name", "continent"])
+    high_a = upsert_dimension(wh, "dim_airports", batch, a_rows, "airport_name",
+                              "airport_key", ["country_name", "continent"])
     _after_write(on_write, "dim_airports")
 
     # New bookings are looked up in the dimensions as this run just left them.
@@ -329,11 +334,14 @@ def _gold_changes(wh: Warehouse, batch: int, after: int, on_write: Hook) -> int:
     dim_p = _read_with(wh, "dim_passengers", batch).select("passenger_id", "passenger_key")
     dim_a = _read_with(wh, "dim_airports", batch).select("airport_name", "airport_key")
     resolved = bookings.join(dim_p, "passenger_id").join(dim_a, "airport_name")
-    issued = max_key(wh.read("fact_bookings"), "booking_key")
+    issued = wh.issued_key("fact_bookings", "booking_key")
     fact_new = assign_keys(resolved, "booking_key", ["batch_id", "_file_seq", "line_no"], issued)
     wh.write("fact_bookings", batch, fact_new)
     _after_write(on_write, "fact_bookings")
-    return _count_written(wh, "fact_bookings", batch)
+    added = _count_written(wh, "fact_bookings", batch)
+    # Fact keys are dense: this batch issued issued + 1 .. issued + added.
+    return added, {"dim_passengers": high_p, "dim_airports": high_a,
+                   "fact_bookings": issued + added}
 
 
 # ---- daily run -----------------------------------------------------------------------------

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, Row, SparkSession, functions as F, types as T
 
 from skyledger import schemas
 from skyledger.operators.changes import state_as_of, expand_copies
+from skyledger.operators.keys import max_key
 
 RUN_LOG = schemas.struct(
     ("batch_id", schemas.L), ("layer", schemas.S), ("table_name", schemas.S),
     ("event", schemas.S), ("query_text", schemas.S), ("start_time", schemas.TS),
     ("commit_time", schemas.TS), ("consumed_upto", schemas.L), ("source_epoch", schemas.L),
-    ("note", schemas.S), ("run_id", schemas.S))
+    ("note", schemas.S), ("run_id", schemas.S), ("key_high", schemas.L))
 
 TABLES = {
     "raw_airline_data": (schemas.struct(*[(f.name, f.dataType) for f in schemas.RAW.fields],
@@ -121,16 +122,32 @@ class Warehouse:
         """True when ``layer`` already committed as part of the run ``run_id``."""
         return any(r.run_id == run_id for r in self.commits(layer=layer))
 
+    def issued_key(self, table: str, key_col: str) -> int:
+        """Largest surrogate key ever issued in ``table`` (0 before any).
+
+        Every commit that writes keys records its high-water mark in the run log, so the
+        answer comes from the log, not from a scan of the table's whole history. A table
+        with a commit that carries no mark is scanned instead.
+        """
+        commits = self.commits(table)
+        if all(r.key_high is not None for r in commits):
+            return max((r.key_high for r in commits), default=0)
+        return max_key(self.history(table), key_col)
+
     def epoch_done(self, layer: str, epoch: int) -> bool:
         return any(r.source_epoch == epoch for r in self.commits(layer=layer))
 
     def commit(self, batch_id: int, layer: str, tables: list[str], clock: dt.datetime,
                query_text: str, consumed_upto: int | None = None,
                source_epoch: int | None = None, note: str | None = None,
-               event: str = "COMMIT", run_id: str | None = None) -> None:
-        """Make a batch visible: one small file appended last, after every table write."""
+               event: str = "COMMIT", run_id: str | None = None,
+               key_high: dict[str, int] | None = None) -> None:
+        """Make a batch visible: one small file appended last, after every table write.
+        ``key_high`` names, per table that issues surrogate keys, the largest key issued
+        up to and including this batch."""
+        key_high = key_high or {}
         rows = [(batch_id, layer, t, event, query_text, clock, clock, consumed_upto,
-                 source_epoch, note, run_id) for t in tables or [None]]
+                 source_epoch, note, run_id, key_high.get(t)) for t in tables or [None]]
         written = self.spark.createDataFrame(rows, RUN_LOG)
         written.coalesce(1).write.mode("append").parquet(f"{self.root}/run_log")
         if self._log_rows is not None:

@@ -219,10 +219,11 @@ def passenger_dimension(wh: Warehouse, log_dir: str, checkpoint: str,
                   .select("passenger_id",
                           full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
                           "nationality", "_inserted_in"))
-        layers.upsert_dimension(wh, "dim_passengers", batch_id, images, "passenger_id",
-                                "passenger_key", ["full_name", "nationality"])
+        high = layers.upsert_dimension(wh, "dim_passengers", batch_id, images, "passenger_id",
+                                       "passenger_key", ["full_name", "nationality"])
         wh.commit(batch_id, "gold", ["passenger_changes", "dim_passengers"], dt.datetime.now(),
-                  "MERGE INTO core.dim_passengers", source_epoch=epoch)
+                  "MERGE INTO core.dim_passengers", source_epoch=epoch,
+                  key_high={"dim_passengers": high})
         after_batch(epoch)
 
     stream = (wh.spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1)

@@ -82,6 +82,17 @@ def test_replay_keys_are_stable_and_grow(spark, small, replayed):
     assert len(set(keys.values())) == len(keys)
 
 
+def test_key_marks_in_the_log_match_the_tables(spark, replayed):
+    wh, _ = replayed
+    wh = Warehouse(spark, wh.root)
+    for table, key in [("dim_passengers", "passenger_key"), ("dim_airports", "airport_key"),
+                       ("fact_bookings", "booking_key")]:
+        marks = [r.key_high for r in wh.commits(table)]
+        assert marks and all(m is not None for m in marks)
+        scanned = wh.history(table).agg(F.max(key)).first()[0] or 0
+        assert wh.issued_key(table, key) == scanned
+
+
 def test_replay_metrics_equal_one_run(spark, small, replayed, clean):
     wh, _ = replayed
     _, expected = clean
