@@ -60,6 +60,24 @@ def state_as_of(log: DataFrame, cols: list[str], time_col: str, ts=None, before=
     return net.select(*cols, F.col("_net").alias("copies"))
 
 
+def net_weights(log: DataFrame, cols: list[str], action_col: str = ACTION) -> DataFrame:
+    """Per distinct row, INSERTs minus DELETEs as ``copies``, keeping every non-zero net
+    (a negative one too), so that weights over a log prefix plus the changes after it
+    give the same state as the whole log."""
+    return (net_counts(log, cols, action_col=action_col).where(F.col("_net") != 0)
+            .select(*cols, F.col("_net").alias("copies")))
+
+
+def state_from_weights(weights: DataFrame, later: DataFrame, cols: list[str],
+                       action_col: str = ACTION) -> DataFrame:
+    """The state after the log prefix summarised by ``weights`` and the ``later`` changes:
+    rows with a positive total, as ``copies``. One hash aggregate over the weights and
+    the later changes, whatever the length of the history before them."""
+    delta = later.select(*cols, _sign(action_col).cast("long").alias("copies"))
+    return (weights.select(*cols, "copies").unionByName(delta).groupBy(*cols)
+            .agg(F.sum("copies").cast("long").alias("copies")).where(F.col("copies") > 0))
+
+
 def expand_copies(state: DataFrame, copies_col: str = "copies") -> DataFrame:
     """One row per copy, the form a table with repeated rows has."""
     return (state.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies_col))))

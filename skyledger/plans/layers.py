@@ -241,15 +241,14 @@ def upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
 def _read_with(wh: Warehouse, table: str, batch: int, staged=None) -> DataFrame:
     """A table as committed plus the batch this run has staged for it (when ``staged``,
     the tables this run wrote, is given and names it)."""
-    from skyledger.operators.changes import state_as_of, expand_copies
+    from skyledger.operators.changes import expand_copies
     cols = [f.name for f in wh.tables[table][0].fields]
     batches = wh.committed_batches(table)
     if staged is None or table in staged:
         batches = batches + [batch]
-    hist = wh.read_batches(table, batches)
     if wh.kind(table) == "append":
-        return hist.select(*cols)
-    return expand_copies(state_as_of(hist, cols, "batch_id"))
+        return wh.read_batches(table, batches).select(*cols)
+    return expand_copies(wh.state(table, batches))
 
 
 def refresh_metrics(current: DataFrame, fact: DataFrame, clock: dt.datetime, batch: int,
@@ -282,6 +281,32 @@ def refresh_metrics(current: DataFrame, fact: DataFrame, clock: dt.datetime, bat
     return joined.select(*out)
 
 
+def add_new_counts(current: DataFrame, new_fact: DataFrame, clock: dt.datetime,
+                   batch: int) -> DataFrame:
+    """The recount of :func:`refresh_metrics` (NULL matching NULL) for a fact that only
+    grows: ``current`` counted the fact up to its batch, so adding the counts of the fact
+    rows written since gives every group's whole count. Each group is restamped, as a
+    recount restamps it. The work grows with the new rows, not with the whole fact; each
+    task sums its rows per group before the shuffle, so a hot group costs one partial
+    row per task."""
+    keys = schemas.METRIC_KEYS
+    rows = (current.select(*keys, F.col("total_bookings").alias("_n"))
+            .unionByName(new_fact.select(*keys, F.lit(1).cast("long").alias("_n"))))
+    return (rows.groupBy(*keys).agg(F.sum("_n").cast("long").alias("total_bookings"))
+            .withColumn("last_updated", F.lit(clock).cast("timestamp_ntz"))
+            .withColumn("_written_batch", F.lit(batch).cast("long")))
+
+
+def _fact_since_metrics(wh: Warehouse, batch: int, staged: list[str]) -> DataFrame:
+    """Fact rows the last committed metrics snapshot has not counted: fact batches
+    committed after it, and this run's batch when it wrote one."""
+    last = max(wh.committed_batches("agg_daily_booking_metrics"), default=0)
+    batches = wh.committed_batches("fact_bookings", after_batch=last)
+    if "fact_bookings" in staged:
+        batches = batches + [batch]
+    return wh.read_batches("fact_bookings", batches)
+
+
 def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
                  metrics_null_keys: str = "match", run_id: str | None = None) -> RunResult:
     """Dimensions, then fact, then metrics, then the audit row, in one commit."""
@@ -295,9 +320,13 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
         added, key_high = _gold_changes(wh, batch, after, on_write)
         written = ["dim_passengers", "dim_airports", "fact_bookings"]
     # Every run recounts the whole fact and restamps every group, pending changes or not.
-    metrics = refresh_metrics(wh.read("agg_daily_booking_metrics"),
-                              _read_with(wh, "fact_bookings", batch, written), clock, batch,
-                              metrics_null_keys)
+    # With NULL matching NULL, the recount is the last snapshot plus the new fact rows.
+    current = wh.read("agg_daily_booking_metrics")
+    if metrics_null_keys == "match":
+        metrics = add_new_counts(current, _fact_since_metrics(wh, batch, written), clock, batch)
+    else:
+        metrics = refresh_metrics(current, _read_with(wh, "fact_bookings", batch, written),
+                                  clock, batch, metrics_null_keys)
     wh.write("agg_daily_booking_metrics", batch, metrics)
     _after_write(on_write, "agg_daily_booking_metrics")
     wh.write("audit_log", batch, _audit_rows(wh, batch, [(GOLD_PROC, added)], clock))
@@ -346,10 +375,15 @@ def _gold_changes(wh: Warehouse, batch: int, after: int,
 
 # ---- daily run -----------------------------------------------------------------------------
 
+# Change batches a table gathers before a daily run compacts it.
+COMPACT_EVERY = 30
+
 def daily_run(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
               only_files: list[str] | None = None, on_write: Hook = None,
-              metrics_null_keys: str = "match", run_id: str | None = None) -> list[RunResult]:
-    """Bronze, silver and gold in order over everything pending.
+              metrics_null_keys: str = "match", run_id: str | None = None,
+              compact_every: int | None = COMPACT_EVERY) -> list[RunResult]:
+    """Bronze, silver and gold in order over everything pending, then compaction of the
+    change tables that gathered ``compact_every`` batches (None: never).
 
     The first failing layer stops the run (its exception propagates) and leaves nothing
     of its own visible. Calling again with the same ``run_id`` retries that run: layers
@@ -360,7 +394,25 @@ def daily_run(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
     steps = (("bronze", lambda: load_bronze(wh, delivery, clock, only_files, on_write, run_id)),
              ("silver", lambda: process_silver(wh, clock, on_write, run_id)),
              ("gold", lambda: process_gold(wh, clock, on_write, metrics_null_keys, run_id)))
-    return [step() for layer, step in steps if not wh.layer_done(layer, run_id)]
+    results = [step() for layer, step in steps if not wh.layer_done(layer, run_id)]
+    if compact_every is not None:
+        compact_tables(wh, clock, compact_every)
+    return results
+
+
+def compact_tables(wh: Warehouse, clock: dt.datetime, every: int) -> list[str]:
+    """Compact each change table with at least ``every`` committed batches after its last
+    compaction, so reading its current state stays one pass over a bounded number of
+    batches. Returns the tables compacted."""
+    done = []
+    for table in wh.table_names():
+        if wh.kind(table) != "changes":
+            continue
+        last = max(wh.compactions(table), default=0)
+        if len(wh.committed_batches(table, after_batch=last)) >= every:
+            wh.compact(table, clock)
+            done.append(table)
+    return done
 
 
 def load_plan_rows(delivery: Delivery) -> list:
@@ -370,7 +422,8 @@ def load_plan_rows(delivery: Delivery) -> list:
 
 
 def replay_per_file(wh: Warehouse, delivery: Delivery, on_write: Hook = None,
-                    metrics_null_keys: str = "match", upto_seq: int | None = None) -> list:
+                    metrics_null_keys: str = "match", upto_seq: int | None = None,
+                    compact_every: int | None = COMPACT_EVERY) -> list:
     """One daily run per landed file in load order, each run's clock its landing time.
     Returns the plan rows that were run."""
     plan = load_plan_rows(delivery)
@@ -379,7 +432,7 @@ def replay_per_file(wh: Warehouse, delivery: Delivery, on_write: Hook = None,
     for i, row in enumerate(plan):
         daily_run(wh, delivery, row.first_landed_at,
                   only_files=[r.file_name for r in plan[:i + 1]], on_write=on_write,
-                  metrics_null_keys=metrics_null_keys)
+                  metrics_null_keys=metrics_null_keys, compact_every=compact_every)
     return plan
 
 

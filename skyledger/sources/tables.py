@@ -11,6 +11,11 @@ Tables come in three kinds:
 * ``changes`` - each batch adds change rows (``change_action``, ``change_is_update``);
   the current table is the net of all changes (silver entities, dimensions).
 * ``snapshot`` - each batch holds the whole table (the small daily metrics table).
+
+A ``changes`` table can be compacted: :meth:`Warehouse.compact` writes the net rows up to
+its last committed batch into ``<table>__state``, so the current state (and any read at
+or after that batch) nets the compacted rows plus later batches only. History reads and
+change feeds keep reading the change rows themselves.
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F, types as T
 
 from skyledger import schemas
-from skyledger.operators.changes import state_as_of, expand_copies
+from skyledger.operators.changes import state_as_of, expand_copies, net_weights, \
+    state_from_weights
 from skyledger.operators.keys import max_key
 
 RUN_LOG = schemas.struct(
@@ -210,11 +216,70 @@ class Warehouse:
             if check_dropped and self.is_dropped(table):
                 raise TableDroppedError(f"table {table} is dropped")
             return self.read_batches(table, batches[-1:]).select(*cols)
-        hist = self.history(table, upto_time=upto_time, below_batch=below_batch,
-                            check_dropped=check_dropped)
         if kind == "append":
-            return hist.select(*cols)
-        return expand_copies(state_as_of(hist, cols, "batch_id"))
+            return self.history(table, upto_time=upto_time, below_batch=below_batch,
+                                check_dropped=check_dropped).select(*cols)
+        if check_dropped and self.is_dropped(table):
+            raise TableDroppedError(f"table {table} is dropped")
+        return expand_copies(self.state(table, self.committed_batches(
+            table, upto_time=upto_time, below_batch=below_batch)))
+
+    # ---- compaction --------------------------------------------------------------------
+    def state_path(self, table: str, upto_batch: int) -> str:
+        return f"{self.root}/{table}__state/upto={upto_batch}"
+
+    def compactions(self, table: str) -> list[int]:
+        """Batches up to which ``table`` has committed compacted state, oldest first."""
+        return sorted({r.batch_id for r in self.log_rows()
+                       if r.event == "COMPACT" and r.table_name == table})
+
+    def state(self, table: str, batches: list[int]) -> DataFrame:
+        """Net rows (with ``copies``) of a changes table over the committed ``batches``.
+
+        When a compaction up to batch N covers exactly the batches up to N that this
+        read includes, it nets the compacted rows plus the batches after N."""
+        cols = [f.name for f in self.tables[table][0].fields]
+        committed = self.committed_batches(table)
+        for upto in reversed(self.compactions(table)):
+            if [b for b in committed if b <= upto] == [b for b in batches if b <= upto]:
+                weights = self.spark.read.schema(self._weights_schema(table)).parquet(
+                    self.state_path(table, upto))
+                later = self.read_batches(table, [b for b in batches if b > upto])
+                return state_from_weights(weights, later, cols)
+        return state_as_of(self.read_batches(table, batches), cols, "batch_id")
+
+    def _weights_schema(self, table: str) -> T.StructType:
+        return T.StructType(list(self.tables[table][0].fields)
+                            + [T.StructField("copies", T.LongType(), True)])
+
+    def compact(self, table: str, clock: dt.datetime) -> int | None:
+        """Write the net rows of ``table`` up to its last committed batch and record them
+        in the run log; returns that batch, or None when there is nothing new to compact.
+
+        The rows are written before the log names them, so a failed compaction leaves
+        readers on the change rows; a retry overwrites its leftovers."""
+        if self.kind(table) != "changes":
+            raise ValueError(f"table {table} keeps no change rows")
+        committed = self.committed_batches(table)
+        if not committed or committed[-1] in self.compactions(table):
+            return None
+        upto = committed[-1]
+        cols = [f.name for f in self.tables[table][0].fields]
+        previous = [u for u in self.compactions(table) if u < upto]
+        if previous:
+            weights = self.spark.read.schema(self._weights_schema(table)).parquet(
+                self.state_path(table, previous[-1]))
+            later = self.read_batches(table, [b for b in committed if b > previous[-1]])
+            rows = (weights.select(*cols, "copies").unionByName(
+                net_weights(later, cols).select(*cols, "copies"))
+                .groupBy(*cols).agg(F.sum("copies").cast("long").alias("copies"))
+                .where(F.col("copies") != 0))
+        else:
+            rows = net_weights(self.read_batches(table, committed), cols)
+        rows.select(*cols, "copies").to(self._weights_schema(table)).write.mode(
+            "overwrite").parquet(self.state_path(table, upto))
+        self.commit(upto, "compaction", [table], clock, f"COMPACT {table}", event="COMPACT")
+        return upto
 
     # ---- catalog events ----------------------------------------------------------------
     def drop(self, table: str, clock: dt.datetime) -> None:

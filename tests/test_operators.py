@@ -42,6 +42,20 @@ def test_state_as_of_matches_brute_force(spark):
         assert state(ch.state_as_of(log(spark), COLS, "t", ts)) == brute_state(ts)
 
 
+def test_weights_of_a_prefix_plus_later_changes_give_the_whole_state(spark):
+    df = log(spark)
+    # Made-up rows: a delete ahead of its insert leaves a negative weight in the prefix.
+    odd = spark.createDataFrame([("d", "Dee", "DELETE", T[0]), ("d", "Dee", "INSERT", T[4])],
+                                df.schema)
+    whole = df.unionByName(odd)
+    expected = Counter({(r.pid, r.name): r.copies
+                        for r in ch.state_as_of(whole, COLS, "t").collect()})
+    for cut in T:
+        weights = ch.net_weights(whole.where(F.col("t") <= cut), COLS)
+        state = ch.state_from_weights(weights, whole.where(F.col("t") > cut), COLS)
+        assert Counter({(r.pid, r.name): r.copies for r in state.collect()}) == expected
+
+
 def test_change_feed_applied_to_t1_gives_t2(spark):
     lg = log(spark)
     for t1, t2 in [(T[0], T[6]), (T[1], T[4]), (T[2], T[3])]:

@@ -101,6 +101,31 @@ def test_replay_metrics_equal_one_run(spark, small, replayed, clean):
     assert got == Counter({k[:4]: v for k, v in expected["agg_daily_booking_metrics"].items()})
 
 
+def test_metrics_after_replay_equal_a_recount_of_the_fact(spark, replayed):
+    wh, _ = replayed
+    keys = ["departure_date", "flight_status", "ticket_type"]
+    recount = wh.read("fact_bookings").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    metrics = wh.read("agg_daily_booking_metrics")
+    assert rows_of(metrics.select(*keys, "total_bookings")) == rows_of(recount)
+    assert metrics.select("last_updated").distinct().count() == 1
+
+
+def test_compaction_changes_no_read(spark, small, replayed):
+    plain, plan = replayed
+    wh = inputs.new_warehouse(spark)
+    layers.replay_per_file(wh, inputs.delivery(spark, small), compact_every=1)
+    wh = Warehouse(spark, wh.root)
+    assert wh.compactions("dim_passengers") and wh.compactions("staging_passengers")
+    assert contents(wh) == contents(plain)
+    for row in plan:
+        for t in ("staging_passengers", "dim_passengers", "dim_airports"):
+            assert (rows_of(wh.read(t, upto_time=row.first_landed_at))
+                    == rows_of(plain.read(t, upto_time=row.first_landed_at)))
+    cols = [c for c in wh.history("staging_passengers").columns if c != "batch_id"]
+    assert (rows_of(wh.history("staging_passengers").select(*cols))
+            == rows_of(plain.history("staging_passengers").select(*cols)))
+
+
 def test_fact_keys_resolve(spark, clean):
     wh, _ = clean
     fact = wh.read("fact_bookings")
