@@ -368,6 +368,9 @@ def _gold_changes(wh: Warehouse, batch: int, after: int,
     wh.write("fact_bookings", batch, fact_new)
     _after_write(on_write, "fact_bookings")
     added = _count_written(wh, "fact_bookings", batch)
+    resolvable = resolved.count()
+    if added != resolvable:
+        raise RuntimeError(f"fact_bookings: {added} rows written, {resolvable} bookings resolve")
     # Fact keys are dense: this batch issued issued + 1 .. issued + added.
     return added, {"dim_passengers": high_p, "dim_airports": high_a,
                    "fact_bookings": issued + added}

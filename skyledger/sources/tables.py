@@ -21,8 +21,6 @@ change feeds keep reading the change rows themselves.
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F, types as T
@@ -31,6 +29,7 @@ from skyledger import schemas
 from skyledger.operators.changes import state_as_of, expand_copies, net_weights, \
     state_from_weights
 from skyledger.operators.keys import max_key
+from skyledger.sources.scratch import scratch_root, shared_dir, written
 
 RUN_LOG = schemas.struct(
     ("batch_id", schemas.L), ("layer", schemas.S), ("table_name", schemas.S),
@@ -62,27 +61,6 @@ class TableDroppedError(RuntimeError):
     """Raised when a dropped table is read."""
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    On a cluster it must be set: a machine-local folder would vanish with its executor.
-    A local-mode session without it (a test, a laptop) gets a fresh temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; warehouses need a shared folder")
-        base = tempfile.mkdtemp(prefix="skyledger-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return base.rstrip("/")
-
-
-def scratch_root(spark: SparkSession) -> str:
-    """A fresh folder under the shared checkpoint directory."""
-    return f"{shared_dir(spark)}/skyledger-{uuid.uuid4().hex}"
-
-
 class Warehouse:
     """All tables of one warehouse under ``root``."""
 

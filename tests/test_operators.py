@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import changes as ch
@@ -90,6 +91,20 @@ def test_assign_keys_is_dense_and_ordered_over_many_partitions(spark):
     assert [r.key for r in by_name] == list(range(101, 5101))
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_assign_keys_keeps_every_row_of_a_large_table(spark, coalesce):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        n = 400_000
+        wide = [F.sha2(F.concat_ws("-", "id", F.lit(i)), 512).alias(f"w{i}") for i in range(3)]
+        df = spark.range(n).select(F.xxhash64("id").alias("k"), (F.col("id") % 97).alias("g"), *wide)
+        got = assign_keys(df, "key", ["g", "k"], 10).agg(
+            F.count("*"), F.countDistinct("key"), F.min("key"), F.max("key"), F.countDistinct("k"))
+        assert tuple(got.first()) == (n, n, 11, n + 10, n)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_latest_per_key_with_a_hot_key_and_nulls(spark):
     rows = [("hot", i, f"v{i}") for i in range(3000)] + [("hot", 3000, None), ("cold", 1, "x")]
     df = spark.createDataFrame(rows, "k string, seq long, v string").repartition(8)
