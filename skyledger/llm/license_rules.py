@@ -105,14 +105,14 @@ def find_licences(docs: DataFrame) -> DataFrame:
     any, NULL texts too. Input columns of these names give way."""
     known = docs.sparkSession.createDataFrame(
         [(text, name) for name, text in SENTENCES.items()], "sentence string, name string")
-    at = docs.select(row_id(docs).alias("id"), F.posexplode(F.split("text", SENTENCE_END)).alias(
+    rows = docs.drop("licence_sentences", "licences")
+    at = rows.select(row_id(rows).alias("id"), F.posexplode(F.split("text", SENTENCE_END)).alias(
         "pos", "sentence")).withColumn("sentence", normalised(F.col("sentence")))
     # Rows that agree in every column give the same set of positions once.
     found = (at.join(F.broadcast(known), "sentence").groupBy("id")
              .agg(F.sort_array(F.collect_set(F.struct("pos", "name")))["name"].alias("names")))
-    rows = docs.drop("licence_sentences", "licences")
     rows = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("doc"),
-                       row_id(docs).alias("id"))
+                       row_id(rows).alias("id"))
     none = F.array().cast("array<string>")
     return (rows.join(found, "id", "left").withColumn("names", F.coalesce("names", none))
             .select("doc.*", F.col("names").alias("licence_sentences"),
