@@ -8,6 +8,8 @@ aggregates (or one window per row version), so it scales with the log, not with
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from skyledger.functions.times import moment
+
 ACTION = "change_action"
 
 
@@ -37,9 +39,9 @@ def net_changes(log: DataFrame, cols: list[str], time_col: str, after=None, upto
     the window cancels. Rows with ``change_action`` and ``change_count`` = |net|."""
     cond = F.lit(True)
     if after is not None:
-        cond = cond & (F.col(time_col) > F.lit(after))
+        cond = cond & (F.col(time_col) > moment(after))
     if upto is not None:
-        cond = cond & (F.col(time_col) <= F.lit(upto))
+        cond = cond & (F.col(time_col) <= moment(upto))
     net = net_counts(log.where(cond), cols, action_col=action_col).where(F.col("_net") != 0)
     return net.select(*cols,
                       F.when(F.col("_net") > 0, F.lit("INSERT")).otherwise(F.lit("DELETE"))
@@ -54,7 +56,7 @@ def state_as_of(log: DataFrame, cols: list[str], time_col: str, ts=None, before=
     if ts is None:
         scoped = log
     else:
-        cmp = F.col(time_col) < F.lit(ts) if before else F.col(time_col) <= F.lit(ts)
+        cmp = F.col(time_col) < moment(ts) if before else F.col(time_col) <= moment(ts)
         scoped = log.where(cmp)
     net = net_counts(scoped, cols, action_col=action_col).where(F.col("_net") > 0)
     return net.select(*cols, F.col("_net").alias("copies"))
@@ -89,8 +91,8 @@ def change_feed(log: DataFrame, cols: list[str], time_col: str, t1, t2,
     """What changed between the states at ``t1`` and ``t2``: per row the difference in
     copies, as INSERT or DELETE with ``change_count``. One pass over the log."""
     sign = _sign(action_col)
-    at1 = F.sum(F.when(F.col(time_col) <= F.lit(t1), sign).otherwise(0))
-    at2 = F.sum(F.when(F.col(time_col) <= F.lit(t2), sign).otherwise(0))
+    at1 = F.sum(F.when(F.col(time_col) <= moment(t1), sign).otherwise(0))
+    at2 = F.sum(F.when(F.col(time_col) <= moment(t2), sign).otherwise(0))
     counts = log.groupBy(*cols).agg(at1.alias("_n1"), at2.alias("_n2"))
     diff = (F.greatest(F.col("_n2"), F.lit(0)) - F.greatest(F.col("_n1"), F.lit(0))).cast("long")
     return (counts.withColumn("_m", diff).where(F.col("_m") != 0)

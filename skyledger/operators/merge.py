@@ -49,13 +49,6 @@ def upsert_changes(classified: DataFrame, cols: list[str]) -> DataFrame:
     return new_rows.unionByName(old_rows)
 
 
-def outcome_counts(classified: DataFrame) -> dict[str, int]:
-    """Inserted / changed / unchanged counts in one aggregate."""
-    row = classified.agg(*[F.count_if(F.col("_outcome") == o).alias(o)
-                           for o in (INSERTED, CHANGED, UNCHANGED)]).first()
-    return {o: int(row[o]) for o in (INSERTED, CHANGED, UNCHANGED)}
-
-
 def delete_changes(current: DataFrame, predicate: Column, cols: list[str]) -> DataFrame:
     """DELETE change rows for the rows where ``predicate`` is true; NULL keeps the row."""
     return (current.where(F.coalesce(predicate, F.lit(False)))

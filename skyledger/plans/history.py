@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger import schemas
-from skyledger.functions import full_name
+from skyledger.functions import full_name, moment
 from skyledger.operators import changes as ch
 from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.keys import assign_keys
 from skyledger.plans.inputs import table
-from skyledger.sources.tables import scratch_root
+from skyledger.sources.scratch import scratch_root, written
 
 COLS = schemas.PASSENGER_COLS
 TIME = "committed_at"
@@ -141,7 +143,7 @@ def record_restore(spark: SparkSession, restored: DataFrame, statement_id: str,
     (ch.expand_copies(restored)
      .select(*COLS, F.lit("INSERT").alias("change_action"),
              F.lit(False).alias("change_is_update"), F.lit(statement_id).alias("query_id"),
-             F.lit(clock).cast("timestamp_ntz").alias(TIME))
+             moment(clock).alias(TIME))
      .write.mode("append").parquet(dest))
 
 
@@ -187,9 +189,8 @@ def change_feed(spark: SparkSession, data_dir: str, t1="2024-04-01 00:00:00",
 class ChangeConsumer:
     """A named reader of a change log that remembers how far it has read.
 
-    The offset is a commit time kept in a small Parquet table; ``commit`` appends the
-    new offset after the consumer's own writes succeed, so a failed consumer re-reads
-    the same changes."""
+    The offset is a commit time kept in a small Parquet table under ``root``. It moves after
+    the consumer's own write succeeds, so a failed consumer re-reads the same changes."""
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark, self.path, self.name = spark, f"{root.rstrip('/')}/offsets", name
@@ -199,28 +200,36 @@ class ChangeConsumer:
             rows = (self.spark.read.schema("consumer string, upto timestamp_ntz")
                     .parquet(self.path).where(F.col("consumer") == self.name)
                     .agg(F.max("upto")).first())
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return default
         return rows[0] if rows and rows[0] is not None else default
 
     def read(self, log: DataFrame, upto, default_after=None) -> DataFrame:
         return ch.net_changes(log, COLS, TIME, self.offset(default_after), upto)
 
+    def consume(self, log: DataFrame, upto, write: Callable[[DataFrame], DataFrame],
+                default_after=None) -> DataFrame:
+        """Hand the changes not yet consumed to ``write``, then move the offset to ``upto``."""
+        out = write(self.read(log, upto, default_after))
+        self.commit(upto)
+        return out
+
     def commit(self, upto) -> None:
         (self.spark.createDataFrame([(self.name, upto)], "consumer string, upto timestamp_ntz")
          .coalesce(1).write.mode("append").parquet(self.path))
 
 
 def changes_since(spark: SparkSession, data_dir: str, after="2024-04-01 00:00:00",
-                  upto=None) -> DataFrame:
-    """Net changes after ``after`` up to ``upto`` (default: the last commit); the
-    consumer's offset then moves to ``upto``."""
+                  upto=None, offsets: str | None = None) -> DataFrame:
+    """Net changes up to ``upto`` (default: the last commit) that the consumer ``gold`` hasn't
+    read, or those after ``after`` on its first read. They are stored, then its offset in the
+    folder ``offsets`` (default: a fresh one) moves to ``upto``."""
     log = passenger_log(spark, data_dir)
     upto = _ts(upto) if upto is not None else _log_bounds(log)[1]
-    consumer = ChangeConsumer(spark, scratch_root(spark), "gold")
-    out = consumer.read(log, upto, default_after=_ts(after))
-    consumer.commit(upto)
-    return out
+    consumer = ChangeConsumer(spark, offsets or scratch_root(spark), "gold")
+    return consumer.consume(log, upto, lambda changes: written(changes, "changes"), _ts(after))
 
 
 def insert_images(spark: SparkSession, data_dir: str, after="2024-04-01 00:00:00",
@@ -247,9 +256,9 @@ def dimension_from_images(log: DataFrame, after=None, upto=None, key_after: int
     passenger, the image last inserted winning, keys numbered after ``key_after``."""
     window = F.lit(True)
     if after is not None:
-        window = window & (F.col(TIME) > F.lit(after))
+        window = window & (F.col(TIME) > moment(after))
     if upto is not None:
-        window = window & (F.col(TIME) <= F.lit(upto))
+        window = window & (F.col(TIME) <= moment(upto))
     scoped = log.where(window)
     sign = F.when(F.col("change_action") == "INSERT", 1).otherwise(-1)
     images = (scoped.groupBy(*COLS)

@@ -8,8 +8,8 @@
   surrogate keys, an appended fact and the recounted daily metrics.
 
 Each job writes its tables into its own batch and commits them together with its audit
-rows, so a job either happens completely or not at all; a retry after a failure redoes
-the same batch. ``on_write`` is called after every table write (useful to test that).
+rows. A daily run publishes the commits of all three at its end, so it either happens
+completely or not at all; a retry after a failure redoes the same batches. ``on_write`` is called after every table write (useful to test that).
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from skyledger import schemas
 from skyledger.functions import age_accepted, typed_age, lenient_date, full_name, \
-    silver_status_message
-from skyledger.operators.changes import net_counts
+    moment, silver_status_message
 from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.keys import assign_keys, max_key
 from skyledger.operators.merge import classify, upsert_changes, INSERTED
+from skyledger.sources.scratch import written as stored
 from skyledger.sources.stage import Delivery
 from skyledger.sources.tables import Warehouse
 
@@ -37,6 +37,7 @@ Hook = Callable[[str], None] | None
 SILVER_PROCS = ("process_silver_layer:passengers", "process_silver_layer:airports",
                 "process_silver_layer:bookings")
 GOLD_PROC = "process_gold_layer"
+SILVER_TABLES = ("staging_passengers", "staging_airports", "staging_flight_bookings")
 
 
 @dataclass
@@ -71,12 +72,12 @@ def load_bronze(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
                 run_id: str | None = None) -> RunResult:
     """Load the files landed by ``clock`` that were never loaded, in landing order."""
     loaded = wh.read("loaded_files").select("file_name")
-    landed = (delivery.listing().where(F.col("landed_at") <= F.lit(clock))
+    landed = (delivery.listing().where(F.col("landed_at") <= moment(clock))
               .groupBy("file_name").agg(F.min("landed_at").alias("landed_at")))
     if only_files is not None:
         landed = landed.where(F.col("file_name").isin(only_files))
     # The new-file list is stage metadata (a few files per run), so it comes to the
-    # driver: it names the paths to read and its size is known before it is broadcast.
+    # driver: it names the paths to read.
     new_files = [(r.file_name, r.landed_at) for r in
                  landed.join(loaded, "file_name", "left_anti")
                  .orderBy("landed_at", "file_name").collect()]
@@ -100,8 +101,10 @@ def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.dat
     files = spark.createDataFrame(
         [(name, last_seq + i + 1, landed) for i, (name, landed) in enumerate(new_files)],
         "file_name string, _file_seq bigint, landed_at timestamp_ntz")
-    typed = (lines.join(F.broadcast(files.drop("landed_at")), "file_name")
-             .withColumn("_accepted", age_accepted(F.col("age")))
+    malformed = F.col("malformed") if "malformed" in lines.columns else F.lit(False)
+    typed = (lines.join(files.drop("landed_at"), "file_name")
+             .withColumn("_malformed", malformed)
+             .withColumn("_accepted", ~F.col("_malformed") & age_accepted(F.col("age")))
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         raw = typed.where("_accepted").withColumn("age", typed_age(F.col("age")))
@@ -109,7 +112,8 @@ def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.dat
         _after_write(on_write, "raw_airline_data")
         rejects = typed.where(~F.col("_accepted")).select(
             "file_name", "line_no", F.col("age").alias("raw_age"),
-            F.lit("age is not an integer").alias("reason"))
+            F.when(F.col("_malformed"), "not the number of fields of the layout")
+            .otherwise("age is not an integer").alias("reason"))
         wh.write("rejected_rows", batch, rejects)
         _after_write(on_write, "rejected_rows")
         per_file = typed.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
@@ -170,25 +174,26 @@ def process_silver(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
         # Nothing pending (known from the run log alone): only the audit rows are written.
         counts = {"passengers": 0, "airports": 0, "bookings": 0}
         return _finish_silver(wh, batch, counts, written, clock, on_write, after, run_id)
-    # One consistent copy of the pending rows feeds all three entities and the counts.
+    # One consistent copy of the pending rows feeds all three entities.
     pending = (wh.read_batches("raw_airline_data", raw_batches).select(*needed)
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        counts = pending.agg(
-            F.count_distinct("passenger_id").alias("passengers"),
-            F.count_distinct("airport_name").alias("airports"),
-            F.count_if(F.col("passenger_id").isNotNull()).alias("bookings")).first().asDict()
+        counts = {}
         src_p, src_a = silver_sources(pending)
-        for table, src, keys, attrs, cols in (
-                ("staging_passengers", src_p, ["passenger_id"], schemas.PASSENGER_ATTRS,
+        for name, src, keys, attrs, cols in (
+                ("passengers", src_p, ["passenger_id"], schemas.PASSENGER_ATTRS,
                  schemas.PASSENGER_COLS),
-                ("staging_airports", src_a, ["airport_name"], schemas.AIRPORT_COLS[1:],
+                ("airports", src_a, ["airport_name"], schemas.AIRPORT_COLS[1:],
                  schemas.AIRPORT_COLS)):
-            classified = classify(wh.read(table), src, keys, attrs)
+            # Stored, its size is known: of the target, only its keys are then read further.
+            table, src = f"staging_{name}", stored(src, f"new-{name}")
+            counts[name] = src.count()
+            classified = classify(wh.read(table, only=src.select(*keys)), src, keys, attrs)
             wh.write(table, batch, upsert_changes(classified, cols))
             written.append(table)
             _after_write(on_write, table)
         wh.write("staging_flight_bookings", batch, silver_bookings(pending))
+        counts["bookings"] = _count_written(wh, "staging_flight_bookings", batch)
         written.append("staging_flight_bookings")
         _after_write(on_write, "staging_flight_bookings")
     finally:
@@ -226,9 +231,10 @@ def upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
     """Type-1 upsert: matched rows take the new attributes and keep their key; new rows
     get keys above every key ever issued, in natural-key order. Returns the largest key
     issued so far, for the commit to record."""
-    src = latest_per_key(images, [natural], ["_inserted_in"] + attrs, attrs)
+    src = stored(latest_per_key(images, [natural], ["_inserted_in"] + attrs, attrs), "images")
     cols = [key, natural] + attrs
-    classified = classify(wh.read(table), src, [natural], attrs, carry_cols=[key])
+    classified = classify(wh.read(table, only=src.select(natural)), src, [natural], attrs,
+                          carry_cols=[key])
     issued = wh.issued_key(table, key)
     fresh = assign_keys(classified.where(F.col("_outcome") == INSERTED), key, [natural], issued)
     kept = (classified.where(F.col("_outcome") != INSERTED)
@@ -263,7 +269,7 @@ def refresh_metrics(current: DataFrame, fact: DataFrame, clock: dt.datetime, bat
     keys = schemas.METRIC_KEYS
     counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_bookings"))
     stamped = counts.select(*keys, "total_bookings",
-                            F.lit(clock).cast("timestamp_ntz").alias("last_updated"),
+                            moment(clock).alias("last_updated"),
                             F.lit(batch).cast("long").alias("_written_batch"))
     cur = current.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
                          *[F.col(c) .alias(f"_t_{c}")
@@ -293,7 +299,7 @@ def add_new_counts(current: DataFrame, new_fact: DataFrame, clock: dt.datetime,
     rows = (current.select(*keys, F.col("total_bookings").alias("_n"))
             .unionByName(new_fact.select(*keys, F.lit(1).cast("long").alias("_n"))))
     return (rows.groupBy(*keys).agg(F.sum("_n").cast("long").alias("total_bookings"))
-            .withColumn("last_updated", F.lit(clock).cast("timestamp_ntz"))
+            .withColumn("last_updated", moment(clock))
             .withColumn("_written_batch", F.lit(batch).cast("long")))
 
 
@@ -312,10 +318,10 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     """Dimensions, then fact, then metrics, then the audit row, in one commit."""
     batch = wh.next_batch_id()
     after = wh.consumed_upto("gold")
-    silver_upto = max((r.batch_id for r in wh.commits(layer="silver")), default=after)
+    # Deletes and restores change silver tables too, outside a silver run.
+    silver_upto = max((b for t in SILVER_TABLES for b in wh.committed_batches(t)), default=after)
     written, added, key_high = [], 0, {}
-    pending = any(wh.committed_batches(t, after_batch=after) for t in
-                  ("staging_passengers", "staging_airports", "staging_flight_bookings"))
+    pending = silver_upto > after
     if pending:
         added, key_high = _gold_changes(wh, batch, after, on_write)
         written = ["dim_passengers", "dim_airports", "fact_bookings"]
@@ -388,16 +394,17 @@ def daily_run(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
     """Bronze, silver and gold in order over everything pending, then compaction of the
     change tables that gathered ``compact_every`` batches (None: never).
 
-    The first failing layer stops the run (its exception propagates) and leaves nothing
-    of its own visible. Calling again with the same ``run_id`` retries that run: layers
-    that already committed under it are skipped, so a retry never repeats their audit
-    rows. A new ``run_id`` (the default) is a new run, even with nothing pending.
+    The first failing layer stops the run (its exception propagates), and readers see the
+    tables as before the run, without audit rows of it. Calling again redoes it; once a run
+    is published, calling with its ``run_id`` again does nothing. A new ``run_id`` (the
+    default) is a new run, even with nothing pending.
     """
     run_id = run_id or uuid.uuid4().hex
     steps = (("bronze", lambda: load_bronze(wh, delivery, clock, only_files, on_write, run_id)),
              ("silver", lambda: process_silver(wh, clock, on_write, run_id)),
              ("gold", lambda: process_gold(wh, clock, on_write, metrics_null_keys, run_id)))
-    results = [step() for layer, step in steps if not wh.layer_done(layer, run_id)]
+    with wh.transaction():
+        results = [step() for layer, step in steps if not wh.layer_done(layer, run_id)]
     if compact_every is not None:
         compact_tables(wh, clock, compact_every)
     return results

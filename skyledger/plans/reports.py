@@ -1,5 +1,7 @@
 """Operational reports: hot keys, skew, data drift, sketches and statement activity."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from skyledger import schemas
@@ -45,14 +47,13 @@ def passenger_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = {"first_name": "first_names", "last_name": "last_names", "gender": "genders",
              "age": "ages", "nationality": "nationalities"}
-    out = rows.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("lines"),
-                                           *[distinct_values(c).alias(n)
-                                             for c, n in names.items()])
-    drift = None
-    for n in names.values():
-        d = F.col(n) > 1
-        drift = d if drift is None else drift | d
-    return out.where(drift)
+    # Distinct counts multiply the rows they read, so only passengers that drift get there.
+    some = lambda c: F.count(c).between(1, F.count(F.lit(1)) - 1)
+    differs = reduce(lambda a, b: a | b, [
+        F.coalesce(F.min(c) != F.max(c), F.lit(False)) | some(c) for c in names])
+    drifting = rows.groupBy("passenger_id").agg(differs.alias("differs")).where("differs")
+    return rows.join(drifting, "passenger_id", "left_semi").groupBy("passenger_id").agg(
+        F.count(F.lit(1)).alias("lines"), *[distinct_values(c).alias(n) for c, n in names.items()])
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str,
@@ -81,7 +82,7 @@ def approx_distinct_passengers_daily(spark: SparkSession, data_dir: str,
 def approx_top_airports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` airports with the most fact rows and their counts.
 
-    Airports are few (the tables promise at most 2,000), so each task keeps one counter
+    Airports are few, so each task keeps one counter
     per airport in its partial aggregate and the shuffle carries at most that many rows
     per task; this costs less than any sketch and the counts come out exact. The top-k
     runs as a distributed take-ordered."""
@@ -101,7 +102,9 @@ def hub_airport_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements per day, role and status, with how many were timed and how long."""
     st = table(spark, data_dir, "statement_history")
-    secs = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time")) / F.lit(1e6)
+    # The difference of two zone-less times, so that no change of clocks comes in.
+    secs = (F.col("end_time") - F.col("start_time")).cast("interval second").cast(
+        "decimal(18,6)").cast("double")
     return (st.withColumn("_secs", secs)
             .groupBy(F.to_date("start_time").alias("activity_date"), "role_name",
                      "execution_status")

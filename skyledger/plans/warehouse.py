@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -76,6 +77,26 @@ def delete_passengers_where(wh: Warehouse, predicate, statement: str,
     return batch
 
 
+def restore_deleted_passengers(wh: Warehouse, clock: dt.datetime,
+                               pattern: str = "%DELETE FROM staging.staging_passengers%") -> int:
+    """Put back the silver passengers that the latest statement matching ``pattern`` removed,
+    as one committed batch of inserts, which the next gold run consumes like any others.
+    Passengers that survived it or came back since stay single."""
+    like = re.compile(".*".join(map(re.escape, pattern.split("%"))), re.S | re.I)
+    found = [r.batch_id for r in wh.commits("staging_passengers") if like.fullmatch(r.query_text)]
+    if not found:
+        raise LookupError(f"no statement matches {pattern}")
+    before = wh.read("staging_passengers", below_batch=max(found))
+    lost = before.join(wh.read("staging_passengers").select("passenger_id"), "passenger_id",
+                       "left_anti")
+    batch = wh.next_batch_id()
+    wh.write("staging_passengers", batch, lost.withColumn("change_action", F.lit("INSERT"))
+             .withColumn("change_is_update", F.lit(False)))
+    wh.commit(batch, "statement", ["staging_passengers"], clock,
+              "INSERT INTO staging.staging_passengers")
+    return batch
+
+
 # ---- gold --------------------------------------------------------------------------------
 
 def dim_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

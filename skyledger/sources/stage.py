@@ -1,6 +1,6 @@
 """Delivered booking files: the load plan and a positional CSV reader with line numbers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from skyledger import schemas
 from skyledger.functions import age_accepted, typed_age
@@ -8,7 +8,13 @@ from skyledger.functions import age_accepted, typed_age
 # How a delivered file is written: one header line, fields optionally double-quoted with
 # inner quotes doubled, NULL as an empty unquoted field and "" as the empty string.
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "\\N",
-               "mode": "PERMISSIVE", "enforceSchema": "true"}
+               "mode": "PERMISSIVE", "enforceSchema": "true",
+               "columnNameOfCorruptRecord": "_misread"}
+
+
+def malformed() -> Column:
+    """Whether a line of a CSV scan has more or fewer fields than the layout."""
+    return F.col("_misread").isNotNull().alias("malformed")
 
 
 def file_load_plan(listing: DataFrame, lines: DataFrame | None = None) -> DataFrame:
@@ -33,9 +39,11 @@ def file_load_plan(listing: DataFrame, lines: DataFrame | None = None) -> DataFr
 
 
 def csv_reader(spark: SparkSession, streaming: bool = False):
-    """A reader bound to the delivered-file layout: 18 text fields by position."""
+    """A reader bound to the delivered-file layout: 18 text fields by position, and the
+    whole line in ``_misread`` if it has another number of fields."""
     reader = spark.readStream if streaming else spark.read
-    return reader.schema(schemas.FEED_TEXT).options(**CSV_OPTIONS)
+    layout = T.StructType([*schemas.FEED_TEXT.fields, T.StructField("_misread", T.StringType())])
+    return reader.schema(layout).options(**CSV_OPTIONS)
 
 
 def with_file_position(scan: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def with_file_position(scan: DataFrame) -> DataFrame:
     return scan.select(F.col("_metadata.file_name").alias("file_name"),
                        F.col("_metadata.file_block_start").alias("_split"),
                        F.monotonically_increasing_id().alias("_row"),
-                       *schemas.FEED_FIELDS)
+                       *schemas.FEED_FIELDS, malformed())
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
@@ -64,22 +72,16 @@ def number_lines(positioned: DataFrame) -> DataFrame:
                             ["file_name", "_split"])
             .select("file_name",
                     (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-                    *schemas.FEED_FIELDS))
+                    *schemas.FEED_FIELDS, "malformed"))
 
 
 def read_delivered_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read delivered CSV files by position, all 18 fields as text, with the file name
-    and the data line number of each line (Spark's CSV source has no row index)."""
+    and the data line number of each line (Spark's CSV source has no row index), and
+    ``malformed`` for a line with another number of fields."""
     return number_lines(with_file_position(csv_reader(spark).csv(paths)))
 
 
-def type_lines(lines: DataFrame) -> DataFrame:
-    """Delivered lines with ``_accepted`` and the typed age; text fields untouched."""
-    return (lines.withColumn("_accepted", age_accepted(F.col("age")))
-            .withColumn("_raw_age", F.col("age"))
-            .withColumn("age", typed_age(F.col("age"))))
-
-
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """Raw-table rows: the lines whose age types, age as BIGINT."""
     return (lines.where(age_accepted(F.col("age")))
@@ -97,7 +99,8 @@ class Delivery:
     """Where a warehouse's input comes from: the stage listing and the delivered lines.
 
     ``lines(files)`` returns the delivered lines (``file_name``, ``line_no`` and the 18
-    text fields) of the named files only, so each run reads just what it loads.
+    text fields) of the named files only, so each run reads just what it loads. A boolean
+    ``malformed`` may come along: such lines are set aside.
     """
 
     def listing(self) -> DataFrame:
@@ -118,7 +121,8 @@ class StageDelivery(Delivery):
 
     def lines(self, files: list[str]) -> DataFrame:
         if not files:
-            return self.spark.createDataFrame([], schemas.DELIVERED_LINE)
+            return self.spark.createDataFrame([], schemas.DELIVERED_LINE).withColumn(
+                "malformed", F.lit(False))
         return read_delivered_csv(self.spark, [f"{self.stage_dir}/{f}" for f in files])
 
 

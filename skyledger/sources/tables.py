@@ -21,6 +21,8 @@ change feeds keep reading the change rows themselves.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F, types as T
@@ -69,12 +71,15 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.tables = dict(TABLES if tables is None else tables)
         self._log_rows: list | None = None
+        self._held: list | None = None  # run-log rows of an open transaction
 
     # ---- run log -------------------------------------------------------------------
     def run_log(self) -> DataFrame:
         try:
             return self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/run_log")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], RUN_LOG)
 
     def log_rows(self) -> list:
@@ -118,8 +123,28 @@ class Warehouse:
             return max((r.key_high for r in commits), default=0)
         return max_key(self.history(table), key_col)
 
-    def epoch_done(self, layer: str, epoch: int) -> bool:
-        return any(r.source_epoch == epoch for r in self.commits(layer=layer))
+    def epoch_done(self, layer: str, stream: str, epoch: int) -> bool:
+        """Whether ``layer`` has committed this micro-batch of this stream (by its run id)."""
+        return any(r.source_epoch == epoch and r.run_id == stream for r in self.commits(layer=layer))
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish the commits made inside together at the end. Until then only this object
+        sees them; if the block fails, none of them happened."""
+        before, self._held = self.log_rows(), []
+        try:
+            yield
+            self._append_log(self._held)
+        except BaseException:
+            self._log_rows = before
+            raise
+        finally:
+            self._held = None
+
+    def _append_log(self, rows: list[tuple]) -> None:
+        if rows:
+            self.spark.createDataFrame(rows, RUN_LOG).coalesce(1).write.mode("append").parquet(
+                f"{self.root}/run_log")
 
     def commit(self, batch_id: int, layer: str, tables: list[str], clock: dt.datetime,
                query_text: str, consumed_upto: int | None = None,
@@ -132,8 +157,10 @@ class Warehouse:
         key_high = key_high or {}
         rows = [(batch_id, layer, t, event, query_text, clock, clock, consumed_upto,
                  source_epoch, note, run_id, key_high.get(t)) for t in tables or [None]]
-        written = self.spark.createDataFrame(rows, RUN_LOG)
-        written.coalesce(1).write.mode("append").parquet(f"{self.root}/run_log")
+        if self._held is None:
+            self._append_log(rows)
+        else:
+            self._held.extend(rows)
         if self._log_rows is not None:
             # One writer per warehouse at a time: keep the cached log instead of
             # listing and reading every run-log file again.
@@ -184,8 +211,9 @@ class Warehouse:
             table, upto_time=upto_time, below_batch=below_batch, after_batch=after_batch))
 
     def read(self, table: str, upto_time=None, below_batch=None,
-             check_dropped: bool = True) -> DataFrame:
-        """The table's rows, now or as of a commit time or before a batch."""
+             check_dropped: bool = True, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as of a commit time or before a batch. ``only`` names the
+        keys wanted of an entity table: others are left out before any row is shuffled."""
         cols = [f.name for f in self.tables[table][0].fields]
         kind = self.kind(table)
         if kind == "snapshot":
@@ -200,7 +228,7 @@ class Warehouse:
         if check_dropped and self.is_dropped(table):
             raise TableDroppedError(f"table {table} is dropped")
         return expand_copies(self.state(table, self.committed_batches(
-            table, upto_time=upto_time, below_batch=below_batch)))
+            table, upto_time=upto_time, below_batch=below_batch), only))
 
     # ---- compaction --------------------------------------------------------------------
     def state_path(self, table: str, upto_batch: int) -> str:
@@ -211,20 +239,22 @@ class Warehouse:
         return sorted({r.batch_id for r in self.log_rows()
                        if r.event == "COMPACT" and r.table_name == table})
 
-    def state(self, table: str, batches: list[int]) -> DataFrame:
-        """Net rows (with ``copies``) of a changes table over the committed ``batches``.
+    def state(self, table: str, batches: list[int], only: DataFrame | None = None) -> DataFrame:
+        """Net rows (with ``copies``) of a changes table over the committed ``batches``, for the
+        keys in ``only`` if given.
 
         When a compaction up to batch N covers exactly the batches up to N that this
         read includes, it nets the compacted rows plus the batches after N."""
         cols = [f.name for f in self.tables[table][0].fields]
+        wanted = lambda rows: rows if only is None else rows.join(only, only.columns, "left_semi")
         committed = self.committed_batches(table)
         for upto in reversed(self.compactions(table)):
             if [b for b in committed if b <= upto] == [b for b in batches if b <= upto]:
                 weights = self.spark.read.schema(self._weights_schema(table)).parquet(
                     self.state_path(table, upto))
                 later = self.read_batches(table, [b for b in batches if b > upto])
-                return state_from_weights(weights, later, cols)
-        return state_as_of(self.read_batches(table, batches), cols, "batch_id")
+                return state_from_weights(wanted(weights), wanted(later), cols)
+        return state_as_of(wanted(self.read_batches(table, batches)), cols, "batch_id")
 
     def _weights_schema(self, table: str) -> T.StructType:
         return T.StructType(list(self.tables[table][0].fields)

@@ -9,15 +9,15 @@
 
 Every job runs with ``Trigger.AvailableNow``: it processes what has landed and stops, so a
 daily schedule starts it and a failed run is simply started again from its checkpoint.
-Writes go through ``foreachBatch`` into a warehouse batch that commits with the
-micro-batch id; a micro-batch the engine replays after a failure finds its id committed
-and is skipped, so no file or change is applied twice.
+Writes go through ``foreachBatch`` into a warehouse batch that commits with the stream's own
+id and the micro-batch's; a micro-batch that the engine replays after a failure finds both
+committed and is skipped, so no file or change is applied twice. A new checkpoint is a new
+stream with an id of its own, so nothing of it is mistaken for a replay.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
@@ -28,10 +28,12 @@ from skyledger.functions import age_accepted, typed_age, lenient_date, full_name
 from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.merge import classify, upsert_changes
 from skyledger.plans import layers
-from skyledger.sources.stage import csv_reader, number_lines
+from skyledger.sources.stage import csv_reader, malformed, number_lines
 from skyledger.sources.tables import Warehouse
 
-Hook = Callable[[int], None] | None
+#: A file counts however old it is next to the newest one.
+ANY_AGE = "36500d"
+FILES_PER_BATCH = 1000  # of the stage ingest, which applies files in landing order
 
 LOG_SCHEMA = schemas.struct(*[(f.name, f.dataType) for f in schemas.STAGING_PASSENGERS.fields],
                             ("change_action", schemas.S), ("change_is_update", schemas.B),
@@ -42,14 +44,14 @@ def stage_stream(spark: SparkSession, stage_dir: str, files_per_batch: int | Non
                  ) -> DataFrame:
     """The stage folder as a stream of delivered lines with their file and position.
     Files are taken oldest first; ``files_per_batch`` bounds a micro-batch."""
-    reader = csv_reader(spark, streaming=True)
+    reader = csv_reader(spark, streaming=True).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(stage_dir).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.unix_micros(F.col("_metadata.file_modification_time")).alias("_landed_us"),
-        *schemas.FEED_FIELDS)
+        *schemas.FEED_FIELDS, malformed())
 
 
 def _lines_of(batch: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def _lines_of(batch: DataFrame) -> DataFrame:
     the micro-batch's own scan, before anything reorders it)."""
     positioned = batch.select("file_name", "_split",
                               F.monotonically_increasing_id().alias("_row"),
-                              *schemas.FEED_FIELDS)
+                              *schemas.FEED_FIELDS, "malformed")
     return number_lines(positioned)
 
 
@@ -70,32 +72,35 @@ def _landings(batch: DataFrame) -> list[tuple[str, dt.datetime]]:
     return [(r.file_name, epoch + dt.timedelta(microseconds=r.us)) for r in rows]
 
 
-def run_available(writer, checkpoint: str, stop_after: int | None = None) -> None:
-    """Start a ``foreachBatch`` stream with ``Trigger.AvailableNow`` and wait for it.
+def stream_id(batch: DataFrame) -> str:
+    """The id that the checkpoint gives the stream a micro-batch belongs to."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
-    ``stop_after`` makes the run fail right after that many micro-batches were written
-    but before the engine records them, the way a lost driver would; starting again
-    from the same checkpoint replays that micro-batch, which the sink skips."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    except StreamingQueryException:
-        if stop_after is None:
-            raise
 
+class StopAfter:
+    """Makes a run fail right after ``count`` micro-batches were written (None: never) but
+    before the engine records them, the way a lost driver would; starting again from the same
+    checkpoint replays that micro-batch, which the sink skips."""
 
-class _Stop(RuntimeError):
-    pass
+    def __init__(self, count: int | None):
+        self.count, self.seen, self.stopped = count, 0, False
 
+    def __call__(self, epoch: int) -> None:
+        self.seen += 1
+        if self.count is not None and self.seen >= self.count:
+            self.stopped = True
+            raise RuntimeError(f"stopped after micro-batch {epoch}")
 
-def _stopper(stop_after: int | None) -> Callable[[int], None]:
-    seen = {"n": 0}
 
-    def after_batch(epoch: int) -> None:
-        seen["n"] += 1
-        if stop_after is not None and seen["n"] >= stop_after:
-            raise _Stop(f"stopped after micro-batch {epoch}")
-    return after_batch
+def run_available(writer, checkpoint: str, after_batch: StopAfter) -> None:
+    """Start a ``foreachBatch`` stream with ``Trigger.AvailableNow`` and wait for it. Every
+    failure but the stop that ``after_batch`` asks for is raised."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not after_batch.stopped:
+            raise
 
 
 # ---- stage folder -> raw table -----------------------------------------------------------
@@ -103,24 +108,27 @@ def _stopper(stop_after: int | None) -> Callable[[int], None]:
 def ingest_stage(wh: Warehouse, stage_dir: str, checkpoint: str,
                  stop_after: int | None = None) -> None:
     """Load every file in ``stage_dir`` not loaded yet into the raw table."""
-    after_batch = _stopper(stop_after)
+    after_batch = StopAfter(stop_after)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if wh.epoch_done("bronze", epoch):
+        if wh.epoch_done("bronze", stream_id(batch), epoch):
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            loaded = {r.file_name for r in wh.read("loaded_files").select("file_name").collect()}
-            files = [(n, t) for n, t in _landings(batch) if n not in loaded]
+            landed = _landings(batch)
+            loaded = {r.file_name for r in wh.read("loaded_files").where(
+                F.col("file_name").isin([n for n, _ in landed])).select("file_name").collect()}
+            files = [(n, t) for n, t in landed if n not in loaded]
             if files:
                 clock = max(t for _, t in files)
-                layers.write_bronze(wh, files, _lines_of(batch), clock, source_epoch=epoch)
+                layers.write_bronze(wh, files, _lines_of(batch), clock, source_epoch=epoch,
+                                    run_id=stream_id(batch))
         finally:
             batch.unpersist()
         after_batch(epoch)
 
-    writer = stage_stream(wh.spark, stage_dir).writeStream.foreachBatch(sink)
-    run_available(writer, checkpoint, stop_after)
+    writer = stage_stream(wh.spark, stage_dir, FILES_PER_BATCH).writeStream.foreachBatch(sink)
+    run_available(writer, checkpoint, after_batch)
 
 
 # ---- raw rows -> silver passengers -----------------------------------------------------------
@@ -129,13 +137,14 @@ def upsert_passengers(wh: Warehouse, stage_dir: str, checkpoint: str,
                       stop_after: int | None = None) -> None:
     """Upsert each landed file's accepted rows into silver passengers, one file per
     micro-batch in landing order; a passenger's last line in the file wins."""
-    after_batch = _stopper(stop_after)
+    after_batch = StopAfter(stop_after)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if wh.epoch_done("silver", epoch):
+        if wh.epoch_done("silver", stream_id(batch), epoch):
             return
         lines = _lines_of(batch)
-        rows = (lines.where(age_accepted(F.col("age")) & F.col("passenger_id").isNotNull())
+        rows = (lines.where(~F.col("malformed") & age_accepted(F.col("age"))
+                            & F.col("passenger_id").isNotNull())
                 .withColumn("age", typed_age(F.col("age"))))
         source = latest_per_key(rows, ["passenger_id"], ["line_no"], schemas.PASSENGER_ATTRS)
         target = wh.read("staging_passengers")
@@ -143,12 +152,14 @@ def upsert_passengers(wh: Warehouse, stage_dir: str, checkpoint: str,
         changes = upsert_changes(classify(target, source, ["passenger_id"],
                                           schemas.PASSENGER_ATTRS), schemas.PASSENGER_COLS)
         wh.write("staging_passengers", batch_id, changes)
-        wh.commit(batch_id, "silver", ["staging_passengers"], dt.datetime.now(),
-                  "MERGE INTO staging.staging_passengers", source_epoch=epoch)
+        clock = max((t for _, t in _landings(batch)), default=dt.datetime(1970, 1, 1))
+        wh.commit(batch_id, "silver", ["staging_passengers"], clock,
+                  "MERGE INTO staging.staging_passengers", source_epoch=epoch,
+                  run_id=stream_id(batch))
         after_batch(epoch)
 
     writer = stage_stream(wh.spark, stage_dir).writeStream.foreachBatch(sink)
-    run_available(writer, checkpoint, stop_after)
+    run_available(writer, checkpoint, after_batch)
 
 
 # ---- raw rows -> daily metrics ---------------------------------------------------------------
@@ -160,9 +171,9 @@ def daily_metrics(spark: SparkSession, stage_dir: str, checkpoint: str, dest: st
     group (dates times statuses times ticket types, small), and a booking for a date
     long past still counts. Each micro-batch writes the complete table to its own folder
     under ``dest``; :func:`read_daily_metrics` reads the newest complete one."""
-    after_batch = _stopper(stop_after)
+    after_batch = StopAfter(stop_after)
     rows = stage_stream(spark, stage_dir, files_per_batch=None)
-    counts = (rows.where(age_accepted(F.col("age")) & F.col("passenger_id").isNotNull()
+    counts = (rows.where(~F.col("malformed") & age_accepted(F.col("age")) & F.col("passenger_id").isNotNull()
                          & F.col("airport_name").isNotNull())
               .groupBy(lenient_date(F.col("departure_date")).alias("departure_date"),
                        "flight_status", "ticket_type")
@@ -173,7 +184,7 @@ def daily_metrics(spark: SparkSession, stage_dir: str, checkpoint: str, dest: st
         after_batch(epoch)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(sink)
-    run_available(writer, checkpoint, stop_after)
+    run_available(writer, checkpoint, after_batch)
 
 
 def read_daily_metrics(spark: SparkSession, dest: str) -> DataFrame:
@@ -199,10 +210,10 @@ def passenger_dimension(wh: Warehouse, log_dir: str, checkpoint: str,
     upserted (type 1: the image inserted last wins, the key stays). A passenger whose
     images all cancel keeps its dimension row: deletes never travel downstream.
     """
-    after_batch = _stopper(stop_after)
+    after_batch = StopAfter(stop_after)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if wh.epoch_done("gold", epoch):
+        if wh.epoch_done("gold", stream_id(batch), epoch):
             return
         batch_id = wh.next_batch_id()
         wh.write("passenger_changes", batch_id, batch.distinct())
@@ -221,14 +232,15 @@ def passenger_dimension(wh: Warehouse, log_dir: str, checkpoint: str,
                           "nationality", "_inserted_in"))
         high = layers.upsert_dimension(wh, "dim_passengers", batch_id, images, "passenger_id",
                                        "passenger_key", ["full_name", "nationality"])
-        wh.commit(batch_id, "gold", ["passenger_changes", "dim_passengers"], dt.datetime.now(),
-                  "MERGE INTO core.dim_passengers", source_epoch=epoch,
+        clock = batch.agg(F.max("committed_at")).first()[0]
+        wh.commit(batch_id, "gold", ["passenger_changes", "dim_passengers"], clock,
+                  "MERGE INTO core.dim_passengers", source_epoch=epoch, run_id=stream_id(batch),
                   key_high={"dim_passengers": high})
         after_batch(epoch)
 
     stream = (wh.spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1)
-              .parquet(log_dir))
-    run_available(stream.writeStream.foreachBatch(sink), checkpoint, stop_after)
+              .option("maxFileAge", ANY_AGE).parquet(log_dir))
+    run_available(stream.writeStream.foreachBatch(sink), checkpoint, after_batch)
 
 
 CHANGE_TABLES = {"passenger_changes": (LOG_SCHEMA, "append")}

@@ -43,14 +43,11 @@ def test_rerun_after_a_failure_at_any_write(spark, small, clean, stop_at):
     with pytest.raises(Stop):
         layers.daily_run(wh, dlv, clock, on_write=hook, run_id="r1")
     stopped = Warehouse(spark, wh.root)
-    # The failing layer left nothing visible, not even an audit row of its own.
-    failing_layer = "bronze" if stop_at < 3 else "silver" if stop_at < 7 else "gold"
-    assert not stopped.commits(layer=failing_layer)
-    keys_before = rows_of(stopped.read("dim_passengers"))
+    # The failed run left nothing visible, not even an audit row.
+    assert not stopped.commits() and not wh.commits()
     layers.daily_run(stopped, dlv, clock, run_id="r1")
     after = contents(Warehouse(spark, wh.root))
     assert after == expected
-    assert keys_before <= after["dim_passengers"]
 
 
 def test_second_run_without_new_files(spark, small, clean):
