@@ -75,14 +75,13 @@ class PositiveUnlabelledNet:
     def fit(self, good: np.ndarray, blend: np.ndarray, epochs: int = 30, seed: int = 0) -> None:
         rng, decay = np.random.default_rng(seed), 1e-4
         self.mean, self.scale = blend.mean(0), blend.std(0) + 0.02
-        good, blend = (good - self.mean) / self.scale, (blend - self.mean) / self.scale
         m, v, t = [0 * w for w in self.w], [0 * w for w in self.w], 0
         steps = max(10, len(blend) // 256)
         for _ in range(epochs):
             for _ in range(steps):
                 p = good[rng.integers(0, len(good), 256)]
                 u = blend[rng.integers(0, len(blend), 512)]
-                x = np.concatenate([p, u])
+                x = (np.concatenate([p, u]) - self.mean) / self.scale
                 hidden, z = self._forward(x)
                 chance = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
                 # Logistic losses: -log(chance) as good, -log(1 - chance) as bad.
@@ -138,12 +137,14 @@ def train(docs: DataFrame, labels: DataFrame, most_positives: int = POSITIVES,
         blend = first(ids.select("doc_id"), most_unlabelled)
     chosen = first(ids.where("good").select("doc_id"), most_positives).withColumn(
         "good", F.lit(True)).union(blend.withColumn("good", F.lit(False)))
-    found = _features(docs.select("doc_id", "text").join(chosen, "doc_id")).toPandas()
-    x, good = np.stack(found["features"].to_numpy()), found["good"].to_numpy()
+    found = _features(docs.select("doc_id", "text").join(chosen, "doc_id")).toArrow()
+    x = np.concatenate([part.flatten().to_numpy() for part in found["features"].chunks]).reshape(
+        -1, N_FEATURES)
+    good = found["good"].to_numpy()
+    del found
     order = np.lexsort(x.T[-8:])  # whatever order the rows arrive in, the same fit
-    x, good = x[order], good[order]
     net = PositiveUnlabelledNet(prior)
-    net.fit(x[good], x[~good])
+    net.fit(x[order[good[order]]], x[order[~good[order]]])
     return net
 
 
