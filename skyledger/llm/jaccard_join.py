@@ -324,9 +324,11 @@ def _search_keys(routes: DataFrame, nodes: DataFrame, threshold: float) -> DataF
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``id`` (:func:`row_id`), ``doc_id``, ``n_shingles`` and ``component_id`` for each row of
-    ``docs`` (``doc_id``, ``text``): the smallest ``doc_id`` reachable over pairs whose sets of
-    ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
+    """``id`` (:func:`row_id`), ``doc_id``, ``n_shingles``, ``part`` and ``component_id`` for each
+    row of ``docs`` (``doc_id``, ``text``). ``component_id`` is the smallest ``doc_id`` reachable
+    over pairs whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or
+    more. ``part`` is the smallest ``id`` so reachable: unlike a ``doc_id``, it is never NULL for a
+    text with words, and no two classes share it.
 
     Documents without words link with nothing. Rows that repeat are linked by their texts like
     others; a NULL ``doc_id`` is never the smallest, and a component of such rows only has a
@@ -351,17 +353,18 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
 
     least = nodes.join(parts, "node")
     smallest = least.groupBy("part").agg(F.min("least").alias("component_id"))
-    known = least.select("f1", "f2", "part").join(smallest, "part").drop("part")
+    known = least.select("f1", "f2", "part").join(smallest, "part")
     return (points.select("id", "doc_id", "n_shingles", "f1", "f2").join(known, ["f1", "f2"], "left")
-            .select("id", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col(
+            .select("id", "doc_id", "n_shingles", "part", F.when(F.col("n_shingles") > 0, F.col(
                 "component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one document of each class of near duplicates: that with the smallest
-    ``doc_id``. Documents without words all stay."""
+    ``doc_id``. Documents without words all stay. Unrelated texts stay too if they share a
+    ``doc_id`` or have none."""
     classes = written(near_duplicate_classes(docs, width, threshold), "classes")
-    chosen = (classes.where("n_shingles > 0").groupBy("component_id").agg(
+    chosen = (classes.where("n_shingles > 0").groupBy("part").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"].alias("id")).select("id"))
     wordless = classes.where("n_shingles = 0").select("id").distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),

@@ -38,7 +38,7 @@ def classes_by_hand(rows, width, percent):
     for i, (doc_id, _) in enumerate(rows):
         if doc_id is not None:
             found[root(i)] = min(found.get(root(i), doc_id), doc_id)
-    return [(d, len(s), found.get(root(i))) for i, ((d, _), s) in enumerate(zip(rows, sets))]
+    return [(d, len(s), found.get(root(i)), root(i)) for i, ((d, _), s) in enumerate(zip(rows, sets))]
 
 
 def made_up_rows():
@@ -67,7 +67,8 @@ def test_classes_equal_those_of_all_pairs(spark, width, percent):
     got = join.near_duplicate_classes(docs, width, percent / 100).select(
         "doc_id", "n_shingles", "component_id").collect()
     order = lambda r: tuple((v is None, v or 0) for v in r)
-    assert sorted(map(tuple, got), key=order) == sorted(classes_by_hand(rows, width, percent), key=order)
+    want = [row[:3] for row in classes_by_hand(rows, width, percent)]
+    assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
 
 
 def test_one_document_of_each_class_stays(spark):
@@ -75,13 +76,24 @@ def test_one_document_of_each_class_stays(spark):
     docs = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], DOCS)
     kept = join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    want = {c for _, n, c in classes_by_hand(rows, 5, 80) if n}
+    # One for each class, also where two classes have the same smallest id.
+    want = {part: c for _, n, c, part in classes_by_hand(rows, 5, 80) if n}.values()
     got = kept.collect()
     assert sorted(r.doc_id for r in got if (r.text or "").split()) == sorted(want)
     assert sum(not (r.text or "").split() for r in got) == 3
     assert join.keep_one_of_each(docs.where("false")).count() == 0
 
 
+def test_unrelated_texts_without_an_id_or_with_the_same_one_all_stay(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(None, text("a")), (None, text("b")), (None, text("c")), (None, text("c") + " more"),
+            (7, text("d")), (7, text("e")), (7, text("f")), (8, text("f"))]
+    docs = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], DOCS)
+    kept = [(r.doc_id, r.text.split()[0]) for r in join.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=lambda k: k[1]) == [
+        (None, "a0"), (None, "b0"), (None, "c0"), (7, "d0"), (7, "e0"), (7, "f0")]
+
+
 def test_tree_finds_every_pair_that_the_counts_allow():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 400, rng.integers(5, 60)).astype(np.uint64)) for _ in range(300)]
