@@ -22,6 +22,9 @@ SENTENCES = {
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-title": "apache license version 2 0 january 2004",
+    "apache-name": "apache license",
+    "apache-version": "version 2 0 january 2004",
+    "apache-version-site": "version 2 0 january 2004 http www apache org licenses",
     "spdx-apache": "spdx license identifier apache 2 0",
     "mit-notice": "licensed under the mit license",
     "mit-released": "released under the mit license",
@@ -46,9 +49,12 @@ SENTENCES = {
                  "used to endorse or promote products derived from this software without specific "
                  "prior written permission",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the "
-                "terms of the gnu general public license as published by the free software foundation "
-                "either version 3 of the license or at your option any later version",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public "
+                  "license as published by the free software foundation either version 3 of the "
+                  "license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public "
+                 "license as published by the free software foundation",
+    "gpl3-version": "either version 3 of the license or at your option any later version",
     "spdx-gpl3": "spdx license identifier gpl 3 0 only",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
@@ -68,11 +74,14 @@ RULES = [
     ("MIT", ["mit-title", "mit-grant", "mit-condition"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("Apache-2.0", ["apache-notice-long", "apache-compliance", "apache-copy"]),
+    ("Apache-2.0", ["apache-name", "apache-version"]),
+    ("Apache-2.0", ["apache-name", "apache-version-site"]),
+    ("GPL-3.0", ["gpl-terms", "gpl3-version"]),
     *[(licence, [sentence]) for licence, sentence in [
         ("Apache-2.0", "apache-notice"), ("Apache-2.0", "apache-notice-long"),
         ("Apache-2.0", "apache-title"), ("Apache-2.0", "spdx-apache"), ("MIT", "mit-notice"),
         ("MIT", "mit-released"), ("MIT", "mit-title"), ("MIT", "spdx-mit"),
-        ("GPL-3.0", "gpl3-notice"), ("GPL-3.0", "gpl-free"), ("GPL-3.0", "spdx-gpl3"),
+        ("GPL-3.0", "gpl3-notice"), ("GPL-3.0", "gpl3-terms"), ("GPL-3.0", "spdx-gpl3"),
         ("CC-BY-4.0", "cc-by"), ("CC-BY-4.0", "cc-by-long"), ("CC-BY-SA-4.0", "cc-by-sa"),
         ("CC-BY-SA-4.0", "cc-by-sa-long"), ("CC-BY-NC-4.0", "cc-by-nc"), ("CC0-1.0", "cc0"),
         ("All-rights-reserved", "reserved")]],
@@ -80,7 +89,9 @@ RULES = [
 
 #: Sentences end at a mark before white space, at an empty line, and at a line break before a
 #: capital: licence texts are often wrapped, and a wrapped line mostly goes on in lower case.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*(?=[\n\p{Lu}])"
+#: An SPDX tag is a sentence from its name to the end of its line, as code may stand around it.
+SENTENCE_END = (r"(?<=[.!?;:])(?<!SPDX-License-Identifier:)\s+|\n\s*(?=[\n\p{Lu}])"
+                r"|(?=SPDX-License-Identifier:)|\n(?<=SPDX-License-Identifier:[^\n]{1,80}\n)")
 
 
 def normalised(sentence: Column) -> Column:

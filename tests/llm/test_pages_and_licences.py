@@ -71,3 +71,84 @@ def test_licences_by_sentence_and_order(spark):
     for r in rows:
         assert r.licences == cases[r.doc_id][1], r.text[:80]
     assert license_rules.find_licences(docs.where("false")).count() == 0
+
+
+#: Every known sentence as its licence or notice spells and wraps it.
+ORIGINALS = [
+    ("Apache-2.0", ["apache-notice"], "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", ["apache-notice-long", "apache-compliance", "apache-copy"],
+     """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    ("Apache-2.0", ["apache-title"], "Apache License, Version 2.0, January 2004"),
+    ("Apache-2.0", ["apache-name", "apache-version"],
+     "        Apache License\n   Version 2.0, January 2004\n\nTerms"),
+    ("Apache-2.0", ["apache-name", "apache-version-site"],
+     """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""),
+    ("Apache-2.0", ["spdx-apache"], "// Copyright the authors\n// SPDX-License-Identifier: Apache-2.0\npackage a"),
+    ("MIT", ["spdx-mit"], "# SPDX-License-Identifier: MIT\nimport os"),
+    ("GPL-3.0", ["spdx-gpl3"], "/* SPDX-License-Identifier: GPL-3.0-only */\nint x;"),
+    ("MIT", ["mit-notice"], "Licensed under the MIT license."),
+    ("MIT", ["mit-released"], "Released under the MIT License."),
+    ("MIT", ["mit-title", "mit-grant", "mit-condition"], """The MIT License (MIT)
+
+Copyright (c) 2020 Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"],
+     """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""),
+    ("GPL-3.0", ["gpl3-notice"],
+     "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", ["gpl3-terms"],
+     """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""),
+    ("GPL-3.0", ["gpl-terms", "gpl3-version"],
+     """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 3 of the License, or
+(at your option) any later version."""),
+    ("CC-BY-4.0", ["cc-by"], "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", ["cc-by-sa"], "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", ["cc-by-nc"], "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", ["cc-by-long"],
+     "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", ["cc-by-sa-long"],
+     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", ["cc0"], "This work is dedicated to the public domain."),
+    ("All-rights-reserved", ["reserved"], "Copyright 2020 Nobody. All rights reserved."),
+]
+
+
+def test_every_known_sentence_is_found_in_its_original_spelling(spark):
+    docs = spark.createDataFrame([(i, t) for i, (_, _, t) in enumerate(ORIGINALS)], "doc_id long, text string")
+    rows = {r.doc_id: (r.licences, r.licence_sentences) for r in license_rules.find_licences(docs).collect()}
+    assert [rows[i] for i in range(len(ORIGINALS))] == [([licence], names) for licence, names, _ in ORIGINALS]
+    assert {n for _, names, _ in ORIGINALS for n in names} == set(license_rules.SENTENCES)
