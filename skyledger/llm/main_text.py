@@ -37,17 +37,28 @@ HIDDEN = -12.0
 
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt "
-    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu "
     "nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without content. A head counts as one: what it may hold has no text outside of
+#: skipped elements, and any other element or text ends it, with or without an end tag.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that end when another of their group begins.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|head)\b[^>]*>"
-    r".*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"<!--.*?(?:-->|\Z)|<(?:(script|style|textarea|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|(noscript|template|svg)\b[^>]*>)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
+#: Where elements end that are skipped only up to their end. A drawing also ends before an element
+#: that can't stand in it; without an end tag, the others are passed over and the page goes on.
+_ENDS = {
+    "noscript": re.compile(r".*?</noscript\s*>", re.S | re.I),
+    "template": re.compile(r".*?</template\s*>", re.S | re.I),
+    "svg": re.compile(
+        r"(?:[^<]++|<(foreignobject|desc|title)\b.*?</\1\s*>|<(?!/svg\b|/?(?:"
+        + "|".join(sorted(BLOCKS | VOID)) + r"|b|code|em|i|span|strong)[\s/>]))*+(?:</svg\s*>)?",
+        re.S | re.I)}
 _HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 _PARTS = re.compile(r"[a-z]+")
@@ -91,26 +102,30 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
             pieces.append(text)
             linked += len(text) if in_link else 0
 
-    at = 0
-    for mark in _MARKUP.finditer(page):
+    at, endless = 0, set()
+    while mark := _MARKUP.search(page, at):
         add(page[at:mark.start()])
         at = mark.end()
-        tag = (mark[3] or "").lower()
+        tag = (mark[4] or "").lower()
         if not tag:
-            if (mark[1] or "").lower() == "head":
-                close()
+            skipped = (mark[2] or "").lower()
+            if skipped and skipped not in endless and not (skipped == "svg" and mark[0][-2] == "/"):
+                if end := _ENDS[skipped].match(page, at):
+                    at = end.end()
+                else:
+                    endless.add(skipped)
             continue
         if tag == "br":
             pieces.append(" ")
         if tag in BLOCKS:
             close()
-        if mark[2]:
+        if mark[3]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
                     in_link -= sum(name == "a" for name, _, _ in stack[depth:])
                     del stack[depth:]
                     break
-        elif tag not in VOID and not mark[4].endswith("/"):
+        elif tag not in VOID and not mark[5].endswith("/"):
             if tag in BLOCKS:
                 # Inline elements left open end with the block that held them.
                 for depth in range(len(stack) - 1, 0, -1):
@@ -120,7 +135,7 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
                             del stack[depth:]
                         break
             elements += 1
-            stack.append((tag, stack[-1][1] + _weight(tag, mark[4]), elements))
+            stack.append((tag, stack[-1][1] + _weight(tag, mark[5]), elements))
             in_link += tag == "a"
     add(page[at:])
     close()

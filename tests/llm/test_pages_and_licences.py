@@ -27,6 +27,20 @@ def test_article_stays_and_boilerplate_goes():
         "two spaces", "first point of the list", "second point of the list"])
 
 
+def test_article_stays_without_end_tags():
+    want = main_text.main_text(PAGE)
+    assert main_text.main_text(PAGE.replace("</head>", "")) == want
+    assert main_text.main_text(PAGE.replace("</head><body>", "")) == want
+    assert main_text.main_text(PAGE.replace("<head>", "<head><meta charset=utf-8><link href=x>")) == want
+    for left_open in ["<noscript><img src=x>", "<template>", "<svg><path d=''>", "<svg viewBox='0'/>"]:
+        assert main_text.main_text(PAGE.replace("<main>", left_open + "<main>")) == want, left_open
+    for whole in ["<noscript><p>Please turn on scripts to read this page.</p></noscript>",
+                  "<template><p>Please fill in the text of this page.</p></template>",
+                  "<svg><title>A</title><text>Words in a drawing, not text.</text>"
+                  "<foreignObject><p>Nor are these.</p></foreignObject></svg>"]:
+        assert main_text.main_text(PAGE.replace("<p>Short", whole + "<p>Short")) == want, whole
+
+
 def test_cut_is_the_cheapest_of_all_labellings():
     rng = random.Random(2)
     for _ in range(300):
