@@ -3,8 +3,9 @@
 Patterns find the usual spellings of e-mail addresses, IP addresses, payment cards and phone
 numbers. Their finds in a sample of the documents, as they stand and respelled, are the
 labelled spans on which a character-level BiLSTM-CRF is trained. It reads every stretch of
-text that holds a digit or an at sign, in overlapping windows; what the windows propose is
-reconciled over the whole document, and spans are added where no pattern found one.
+text that holds a digit or an at sign, in overlapping windows, whose labels are joined where a span
+runs on; what they propose is reconciled over the whole document, and spans are added where no
+pattern found one.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from skyledger.llm.text import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STRIDE = 96, 48
-LONGEST = STRIDE           # longest span the tagger may add: it fits whole into one window
 SAMPLE = 2_000             # most documents that the tagger is trained on
 
 Span = tuple[str, int, int]
@@ -105,6 +105,14 @@ def _respelled(kind: str, text: str, rng: random.Random) -> str:
     return text
 
 
+def _lengthened(address: str, rng: random.Random) -> str:
+    """An e-mail address with further names and host parts, as large institutions have them."""
+    name, _, host = address.partition("@")
+    part = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 12)))
+    return ".".join([part() for _ in range(rng.randint(0, 2))] + [name]) + "@" + ".".join(
+        [part() for _ in range(rng.randint(1, 6))] + [host])
+
+
 def _other_number(rng: random.Random) -> str:
     """Digits that aren't personal data, for the tagger to leave alone."""
     n = rng.randint
@@ -122,14 +130,23 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
         room = WINDOW - len(value)
         if room > 0:
             lead = rng.randint(0, min(room, len(before)))
-            line = before[len(before) - lead:] + value + after[:room - lead]
-            truth = np.zeros(WINDOW, np.int64)
-            if kind:
-                first = 1 + 2 * KINDS.index(kind)
-                truth[lead:lead + len(value)] = first + 1
+            keep(before[len(before) - lead:] + value + after[:room - lead], lead, len(value), kind)
+
+    def add_cut(before: str, value: str, after: str, kind: str) -> None:
+        """A window that may begin or end inside the value."""
+        line = before + value + after
+        start = rng.randint(max(0, len(before) - WINDOW // 2), len(before) + len(value) // 2)
+        keep(line[start:start + WINDOW], len(before) - start, len(value), kind)
+
+    def keep(line: str, lead: int, length: int, kind: str | None) -> None:
+        truth = np.zeros(WINDOW, np.int64)
+        if kind:
+            first = 1 + 2 * KINDS.index(kind)
+            truth[max(0, lead):lead + length] = first + 1
+            if lead >= 0:
                 truth[lead] = first
-            chars.append(np.pad(encode(line), (0, WINDOW - len(line))))
-            labels.append(truth)
+        chars.append(np.pad(encode(line), (0, WINDOW - len(line))))
+        labels.append(truth)
 
     for text in texts:
         spans = pattern_spans(text)
@@ -141,6 +158,8 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
             add(before, value, after, kind)
             add(before, _respelled(kind, value, rng), after, kind)
             add(before, _other_number(rng), after, None)
+            for _ in range(4 if kind == "email" else 0):
+                add_cut(before, _respelled(kind, _lengthened(value, rng), rng), after, kind)
     return (np.stack(chars), np.stack(labels)) if chars else (
         np.empty((0, WINDOW), np.int64), np.empty((0, WINDOW), np.int64))
 
@@ -168,33 +187,70 @@ def _windows(text: str) -> list[int]:
                    if 0 <= (start := i * STRIDE)})
 
 
+def _joined(lines: dict[int, np.ndarray]) -> list[tuple[int, int, int]]:
+    """Number of the kind, start and end of each span over the windows of one text (labels by
+    start). Where two windows overlap, each character's label is from the one it lies deeper in."""
+    out: list[tuple[int, int, int]] = []
+    for start in sorted(lines):
+        line = (lines[start] + 1) // 2
+        first = (WINDOW - STRIDE) // 2 if start - STRIDE in lines else 0
+        last = (WINDOW + STRIDE) // 2 if start + STRIDE in lines else WINDOW
+        line = line[first:last]
+        edges = np.flatnonzero(np.diff(line, prepend=-1, append=-1))
+        for a, b in zip(edges, edges[1:]):
+            if kind := int(line[a]):
+                span = (kind - 1, int(start + first + a), int(start + first + b))
+                if out and out[-1][0] == span[0] and out[-1][2] == span[1]:
+                    span = (span[0], out.pop()[1], span[2])
+                out.append(span)
+    return out
+
+
 def tagger_spans(texts: list[str], tagger: CharTagger) -> list[list[tuple[float, Span]]]:
     """Per text, the spans that the tagger proposes, with how far inside its window each lies
-    (0 at the edge, 1 in the middle). Windows of all texts are read together."""
-    at = [(i, start) for i, text in enumerate(texts) for start in _windows(text)]
+    (0 at the edge, 1 in the middle). Windows of all texts are read together. Spans too long to
+    lie whole in some window for certain are also joined from the labels of several."""
     out: list[list[tuple[float, Span]]] = [[] for _ in texts]
-    for k in range(0, len(at), 512):
-        part = at[k:k + 512]
-        codes = [encode(texts[i][s:s + WINDOW]) for i, s in part]
-        labels = tagger.decode(np.stack([np.pad(c, (0, WINDOW - len(c))) for c in codes]))
-        for (i, start), line, code in zip(part, labels, codes):
-            for first in np.flatnonzero(line % 2 == 1):
-                end = first + 1
-                while end < len(code) and line[end] == line[first] + 1:
-                    end += 1
-                depth = min(first, WINDOW - end) / (WINDOW / 2)
-                out[i].append((depth, (KINDS[line[first] // 2], int(start + first), int(start + end))))
+    lines: list[dict[int, np.ndarray]] = [{} for _ in texts]
+    at = [(i, start) for i, text in enumerate(texts) for start in _windows(text)]
+    while at:
+        further = set()  # windows into which a span runs on
+        for k in range(0, len(at), 512):
+            part = at[k:k + 512]
+            codes = [encode(texts[i][s:s + WINDOW]) for i, s in part]
+            labels = tagger.decode(np.stack([np.pad(c, (0, WINDOW - len(c))) for c in codes]))
+            for (i, start), line, code in zip(part, labels, codes):
+                if not line.any():
+                    lines[i][start] = line[:0]
+                    continue
+                lines[i][start] = line[:len(code)].astype(np.int8)
+                if line[0] and start:
+                    further.add((i, start - STRIDE))
+                if line[-1] and start + WINDOW < len(texts[i]):
+                    further.add((i, start + STRIDE))
+                for first in np.flatnonzero(line % 2 == 1):
+                    end = first + 1
+                    while end < len(code) and line[end] == line[first] + 1:
+                        end += 1
+                    depth = min(first, WINDOW - end) / (WINDOW / 2)
+                    out[i].append((depth, (KINDS[line[first] // 2], int(start + first), int(start + end))))
+        at = sorted((i, start) for i, start in further if start not in lines[i])
+    for spans, found in zip(out, lines):
+        spans += [(0.0, (KINDS[kind], start, end)) for kind, start, end in _joined(found)
+                  if end - start > STRIDE]
     return out
 
 
 def reconciled(text: str, base: list[Span], proposed: list[tuple[float, Span]]) -> list[Span]:
-    """The pattern spans, and the proposals that overlap none of them: the one seen from the
-    middle of its window first, longer ones before shorter."""
+    """The pattern spans, and the proposals that overlap none of them: first those that a window
+    may show only in part, the longest first, so that none of their parts is taken for the whole;
+    then the one seen from the middle of its window first, longer ones before shorter."""
     spans = list(base)
     taken = sorted((start, end) for _, start, end in base)
     inside = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
-    for _, (kind, start, end) in sorted(proposed, key=lambda p: (-p[0], p[1][1] - p[1][2], p[1])):
-        whole = end - start <= LONGEST and not inside(start) and not inside(end)
+    order = lambda p: (min(0, STRIDE - (p[1][2] - p[1][1])), -p[0], p[1][1] - p[1][2], p[1])
+    for _, (kind, start, end) in sorted(proposed, key=order):
+        whole = not inside(start) and not inside(end)
         if whole and plausible(kind, text[start:end]) and not any(
                 a < end and start < b for a, b in taken):
             taken.append((start, end))

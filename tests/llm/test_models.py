@@ -81,7 +81,9 @@ def test_tagger_adds_other_spellings_and_keeps_the_patterns(spark):
              for _ in range(300)]
     other = [f"{lead()} {name()} at {name()}.com {prose(rng)}" for _ in range(60)]
     plain = [f"In {1900 + i} there were {n(2)},{n(3)} of them. {prose(rng)}" for i in range(60)]
-    texts = usual + other + plain + [None, "", "é" * 5000 + " a@b.cd"]
+    host = lambda: ".".join(name() for _ in range(7)) + ".org"
+    long = [f"{lead()} {name()}.{name()} at {host()} {prose(rng)}" for _ in range(60)]
+    texts = usual + other + plain + long + [None, "", "é" * 5000 + " a@b.cd"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, personal_data string")
     rows = sorted(personal.find_personal_data(docs, personal.train_tagger(docs)).collect())
@@ -91,9 +93,29 @@ def test_tagger_adds_other_spellings_and_keeps_the_patterns(spark):
     added = [any(not s.by_pattern and s.kind == "email" for s in r.personal_data) for r in rows[300:360]]
     assert np.mean(added) > 0.6
     assert np.mean([len(r.personal_data) > 0 for r in rows[360:420]]) < 0.05
+    whole = [any(s.end - s.start > 60 and r.text[s.start:s.end].endswith(".org") for s in r.personal_data)
+             for r in rows[420:480]]
+    assert np.mean(whole) > 0.6
     assert personal.train_tagger(docs.where("false")) is None
 
 
+class WordTagger:
+    """Labels every run of characters without a space as an address."""
+
+    def decode(self, chars):
+        word = chars > 1
+        return np.where(word, np.where(np.diff(word, prepend=False, axis=1) & word, 1, 2), 0)
+
+
+@pytest.mark.parametrize("parts", [1, 4, 6, 12, 40])
+def test_spans_of_any_length_run_across_windows(parts):
+    value = "first.last[at]" + "department." * parts + "example.org"
+    for lead in range(0, 200, 7):
+        text = "w " * lead + value + " and so on" * 20
+        found = personal.reconciled(text, [], personal.tagger_spans([text], WordTagger())[0])
+        assert found == [("email", 2 * lead, 2 * lead + len(value))], lead
+
+
 def test_tagger_gradient_matches_differences():
     rng = np.random.default_rng(0)
     net = CharTagger(3, size=3, width=2)
