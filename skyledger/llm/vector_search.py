@@ -2,9 +2,9 @@
 
 Vectors are dealt to lists around centroids. A vector near the border between lists is stored
 in several, so a search needs few. Centroids are fitted on a bounded sample, with a penalty
-that keeps lists of similar size, and are searched through an in-memory neighbour graph. A
-query reads the lists whose centroid is at most ``PROBE`` times as far as the nearest one, and
-compares exact distances there.
+that keeps lists of similar size; vectors find theirs through an in-memory neighbour graph. A
+query ranks all centroids, reads every list whose centroid is at most ``PROBE`` times as far as
+the nearest one, and compares exact distances there.
 
 Equal vectors are as near as each other, so of each only the ``k + 1`` smallest ids can ever
 be among ``k`` results, and only those are stored. Lists are cut into chunks of bounded size.
@@ -67,6 +67,13 @@ class CentroidGraph:
     def _distance(self, x: np.ndarray, ids: np.ndarray) -> np.ndarray:
         return np.sqrt(((self.centres[ids] - x[:, None]) ** 2).sum(2))
 
+    def ranked(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per row of ``x`` all centroids, nearest first, and their distances."""
+        dist = np.sqrt(np.maximum(0, (x ** 2).sum(1)[:, None] + (self.centres ** 2).sum(1)
+                                  - 2 * x @ self.centres.T))
+        ids = dist.argsort(1, kind="stable")
+        return ids, np.take_along_axis(dist, ids, 1)
+
     def search(self, x: np.ndarray, beam: int = 64) -> tuple[np.ndarray, np.ndarray]:
         """Per row of ``x`` the nearest centroids found, nearest first, and their distances;
         places that stay empty have an infinite distance."""
@@ -145,21 +152,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.iloc[at:at + 1024]
-                beam = 64
-                while True:  # widen the search until the lists hold enough vectors
-                    ids, dist = shared.value.search(np.stack(part["vector"].to_numpy()), beam)
-                    held = np.where(np.isfinite(dist), own[ids], 0).cumsum(1)
-                    if beam >= len(own) or (held[:, -1] > k).all():
-                        break
-                    beam *= 4
-                before = np.concatenate([np.zeros((len(part), 1), int), held[:, :-1]], 1)
-                use = np.isfinite(dist) & ((dist <= PROBE * dist[:, :1]) | (before <= k))
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                ids, dist = shared.value.ranked(np.stack(part["vector"].to_numpy()))
+                before = own[ids].cumsum(1) - own[ids]
+                # Further lists only count while the nearer ones hold too few vectors.
+                use = (dist <= PROBE * dist[:, :1]) | (before <= k)
                 row, place = np.nonzero(use & (chunks[ids] > 0))
-                yield pd.DataFrame({"list": ids[row, place], "chunks": chunks[ids[row, place]],
-                                    "query_id": part["id"].to_numpy()[row],
-                                    "query": part["vector"].to_numpy()[row]})
+                for few in range(0, len(row), 16384):
+                    r, p = row[few:few + 16384], place[few:few + 16384]
+                    yield pd.DataFrame({"list": ids[r, p], "chunks": chunks[ids[r, p]],
+                                        "query_id": part["id"].to_numpy()[r],
+                                        "query": part["vector"].to_numpy()[r]})
 
     asked = usable(queries.select(F.col("id").cast("long").alias("id"), F.col("vector").cast(
         "array<double>").alias("vector"))).dropDuplicates(["id"]).where(F.size("vector") == dims)

@@ -170,6 +170,22 @@ def test_search_finds_nearly_all_true_neighbours(spark):
     assert hits >= 0.95 * 10 * len(found)
 
 
+def test_hundreds_of_lists_about_equally_near_are_all_read(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 20)
+    rng = np.random.default_rng(5)
+    ways = rng.normal(0, 1, (300, 32))
+    ways /= np.linalg.norm(ways, axis=1)[:, None]
+    # Rays around the queries: the nearest points lie on many of them.
+    x = np.repeat(ways, 20, 0) * rng.uniform(1, 1.4, (6000, 1))
+    queries = rng.normal(0, 0.001, (20, 32))
+    frame = lambda rows, first: spark.createDataFrame(
+        [(first + i, v.tolist()) for i, v in enumerate(rows)], "id long, vector array<double>")
+    found = vector_search.nearest(frame(x, 0), frame(queries, 10_000)).collect()
+    hits = sum(len({r.id for r in found if r.query_id == 10_000 + i}
+                   & set(((x - q) ** 2).sum(1).argsort()[:10].tolist())) for i, q in enumerate(queries))
+    assert hits == 10 * len(queries)
+
+
 def test_search_of_few_vectors_returns_all_others(spark):
     rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)], "id long, vector array<double>")
     got = vector_search.nearest(rows, rows.where("id = 0")).orderBy("rank").collect()
