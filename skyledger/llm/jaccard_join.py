@@ -16,6 +16,9 @@ How the work is spread and kept whole:
   large families of near copies at a cost in proportion to their size.
 * Then an R-tree over each key's nodes finds every pair that is still apart and may be
   similar. Pairs already joined through others are skipped: they can't change the outcome.
+* Families whose copies are just too different to link leave many such pairs. They are verified
+  together: each node has a home with the others of its most crowded key, and for two homes
+  every set is sent once, however many pairs it is in. Only links that join something come back.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ KEYS = 40           # routing keys of a document
 KEEP = 0.32         # chance that a pair at the threshold agrees on one key
 FANOUT = 32         # entries of an R-tree node
 CHUNK = 4096        # nodes of one key searched together
+HOME = 2048         # nodes of a home
+HOME_SHINGLES = 2_000_000  # ... and n-grams in all
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -252,8 +257,35 @@ def _closest(routes: DataFrame, turn: int) -> DataFrame:
         F.max(F.struct("shared", "leader"))["leader"].alias("b"))
 
 
+def _homes(routes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its ``home``: the most crowded key it has, cut to a bounded size."""
+    crowded = routes.groupBy("node").agg(F.max(F.struct("met", "key"))["key"].alias("key")).join(
+        nodes.select("node", "n_shingles"), "node")
+    cuts = crowded.groupBy("key").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / HOME), F.ceil(F.sum("n_shingles") / HOME_SHINGLES)).alias("cuts"))
+    return crowded.join(cuts, "key").select(
+        "node", F.xxhash64("key", F.pmod(F.xxhash64("node"), "cuts")).alias("home"))
+
+
+def _by_home(node: np.ndarray, part: np.ndarray, home: np.ndarray, x: np.ndarray,
+             y: np.ndarray) -> pd.DataFrame:
+    """The pairs of rows ``x`` and ``y``: per two homes ``i`` and ``j``, a row for each node with
+    its partners in ``others``, listed with one node of a pair only."""
+    x, y = np.where(home[x] <= home[y], x, y), np.where(home[x] <= home[y], y, x)
+    order = np.lexsort((node[x], home[y], home[x]))
+    x, y = x[order], y[order]
+    first = np.flatnonzero((np.diff(node[x], prepend=0) != 0) | (np.diff(home[y], prepend=0) != 0)
+                           | (np.arange(len(x)) == 0))
+    asked = pd.DataFrame({"i": home[x[first]], "j": home[y[first]], "node": node[x[first]],
+                          "part": part[x[first]], "others": np.split(node[y], first[1:])})
+    met = pd.DataFrame({"i": home[x], "j": home[y], "node": node[y], "part": part[y]})
+    met = met.drop_duplicates()
+    return pd.concat([asked, met.assign(others=[[]] * len(met))])
+
+
 def _search_keys(routes: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that are apart, meet on a key and may reach the threshold, found by R-trees.
+    """Pairs that are apart, meet on a key and may reach the threshold, found by R-trees and
+    listed by home (:func:`_by_home`).
 
     A key with many nodes is cut into chunks, and every two chunks are searched by a task of
     their own. A pair is reported for its smallest common key only.
@@ -266,6 +298,7 @@ def _search_keys(routes: DataFrame, nodes: DataFrame, threshold: float) -> DataF
               .select("key", "node", "part", "own", F.least("own", "other").alias("i"),
                       F.greatest("own", "other").alias("j")))
     rows = (spread.join(nodes.select("node", "n_shingles", "keys", "counts"), "node")
+            .join(_homes(routes, nodes), "node")
             .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j"))
 
     def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -305,8 +338,8 @@ def _search_keys(routes: DataFrame, nodes: DataFrame, threshold: float) -> DataF
         x, y = x[across], y[across]
         first = np.fromiter((np.intersect1d(keys[p], keys[q]).min() == key[p]
                              for p, q in zip(x, y)), bool, len(x))
-        x, y = node[x[first]], node[y[first]]
-        yield pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+        if first.any():
+            yield _by_home(node, parts, rows["home"].to_numpy(), x[first], y[first])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: pd.DataFrame | None = None  # the last key may go on in the next batch
@@ -320,7 +353,39 @@ def _search_keys(routes: DataFrame, nodes: DataFrame, threshold: float) -> DataF
         if held is not None and len(held):
             yield from pairs(held)
 
-    return rows.mapInPandas(read, "a long, b long").distinct()
+    return rows.mapInPandas(read, "i long, j long, node long, part long, others array<long>")
+
+
+def _joining_links(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` among the candidates that reach the threshold: enough to join all that
+    they join. Pairs that links found before them already join are not looked at."""
+    def verify(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        place = {node: at for at, node in enumerate(held["node"])}
+        size = held["hashes"].map(len).to_numpy()
+        names, code = np.unique(np.concatenate(held["hashes"].to_numpy()), return_inverse=True)
+        codes = np.split(code, size.cumsum()[:-1])
+        part, marked, links = held["part"].to_numpy().copy(), np.zeros(len(names), bool), []
+        for node, others in zip(asked["node"], asked["others"]):
+            a, b = place[node], np.fromiter(map(place.__getitem__, others), np.int64, len(others))
+            b = b[part[b] != part[a]]
+            if not len(b):
+                continue
+            marked[codes[a]] = True
+            start = size[b].cumsum() - size[b]
+            both = np.add.reduceat(marked[np.concatenate([codes[i] for i in b])], start, dtype=int)
+            marked[codes[a]] = False
+            for i in b[both >= threshold * (size[a] + size[b] - both) - 1e-9]:
+                if part[i] != part[a]:
+                    part[part == part[i]] = part[a]
+                    links.append((node, held["node"].iat[i]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    needed = candidates.select(F.col("i").alias("k"), F.col("j").alias("l"), "node",
+                               F.col("part").alias("part")).distinct().join(sets, "node")
+    asked = candidates.where(F.size("others") > 0).select(
+        "i", "j", F.col("node").alias("node"), F.col("others").alias("others"))
+    return asked.groupBy("i", "j").cogroup(needed.groupBy("k", "l")).applyInPandas(
+        verify, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -349,7 +414,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
         tried = _closest(_apart(routes, parts), turn)
         parts = _merge(parts, written(_verified(tried, sets, threshold), "links"))
     candidates = written(_search_keys(_apart(routes, parts), nodes, threshold), "candidates")
-    parts = _merge(parts, written(_verified(candidates, sets, threshold), "links"))
+    parts = _merge(parts, written(_joining_links(candidates, sets, threshold), "links"))
 
     least = nodes.join(parts, "node")
     smallest = least.groupBy("part").agg(F.min("least").alias("component_id"))
