@@ -200,15 +200,26 @@ def read_daily_metrics(spark: SparkSession, dest: str) -> DataFrame:
 
 # ---- change log -> passenger dimension ---------------------------------------------------------
 
+def commit_images(changes: DataFrame) -> DataFrame:
+    """The passenger rows that each commit leaves inserted, net of its own deletes, with the
+    commit's time as ``_inserted_in``. Exact repeats of a change count once."""
+    sign = F.when(F.col("change_action") == "INSERT", 1).otherwise(-1)
+    net = changes.distinct().groupBy("committed_at", *schemas.PASSENGER_COLS).agg(
+        F.sum(sign).alias("_net"))
+    return net.where(F.col("_net") > 0).select(
+        "passenger_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
+        "nationality", F.col("committed_at").alias("_inserted_in"))
+
+
 def passenger_dimension(wh: Warehouse, log_dir: str, checkpoint: str,
-                        stop_after: int | None = None) -> None:
+                        stop_after: int | None = None, files_at_once: int = 1) -> None:
     """Fold a folder of change-log files (whole commits each, oldest first) into the
     passenger dimension.
 
-    Each micro-batch appends its distinct changes to ``passenger_changes``; for the
-    passengers it touched, the net images over all changes so far are recomputed and
-    upserted (type 1: the image inserted last wins, the key stays). A passenger whose
-    images all cancel keeps its dimension row: deletes never travel downstream.
+    Of each passenger in a micro-batch, the image of the latest commit that has one is upserted
+    (type 1: the key stays). Deletes never travel downstream, so a passenger stays as last
+    inserted. Changes are netted within their commit only: how commits are grouped into
+    micro-batches makes no difference, and no earlier change is read again.
     """
     after_batch = StopAfter(stop_after)
 
@@ -216,31 +227,14 @@ def passenger_dimension(wh: Warehouse, log_dir: str, checkpoint: str,
         if wh.epoch_done("gold", stream_id(batch), epoch):
             return
         batch_id = wh.next_batch_id()
-        wh.write("passenger_changes", batch_id, batch.distinct())
-        so_far = wh.read_batches("passenger_changes",
-                                 wh.committed_batches("passenger_changes") + [batch_id])
-        touched = so_far.where(F.col("batch_id") == batch_id).select("passenger_id").distinct()
-        cols = schemas.PASSENGER_COLS
-        images = (so_far.join(touched, "passenger_id", "left_semi").groupBy(*cols)
-                  .agg(F.sum(F.when(F.col("change_action") == "INSERT", 1).otherwise(-1))
-                       .alias("_net"),
-                       F.max(F.when(F.col("change_action") == "INSERT", F.col("committed_at")))
-                       .alias("_inserted_in"))
-                  .where(F.col("_net") > 0)
-                  .select("passenger_id",
-                          full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
-                          "nationality", "_inserted_in"))
-        high = layers.upsert_dimension(wh, "dim_passengers", batch_id, images, "passenger_id",
-                                       "passenger_key", ["full_name", "nationality"])
+        high = layers.upsert_dimension(wh, "dim_passengers", batch_id, commit_images(batch),
+                                       "passenger_id", "passenger_key", ["full_name", "nationality"])
         clock = batch.agg(F.max("committed_at")).first()[0]
-        wh.commit(batch_id, "gold", ["passenger_changes", "dim_passengers"], clock,
-                  "MERGE INTO core.dim_passengers", source_epoch=epoch, run_id=stream_id(batch),
-                  key_high={"dim_passengers": high})
+        wh.commit(batch_id, "gold", ["dim_passengers"], clock, "MERGE INTO core.dim_passengers",
+                  source_epoch=epoch, run_id=stream_id(batch), key_high={"dim_passengers": high})
         after_batch(epoch)
 
-    stream = (wh.spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1)
+    stream = (wh.spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_at_once)
               .option("maxFileAge", ANY_AGE).parquet(log_dir))
     run_available(stream.writeStream.foreachBatch(sink), checkpoint, after_batch)
 
-
-CHANGE_TABLES = {"passenger_changes": (LOG_SCHEMA, "append")}
