@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger import schemas
 from skyledger.operators.access import visible_to, ADMIN_ROLES
-from skyledger.plans.inputs import table, warehouse_after_daily_run, warehouse_after_silver
+from skyledger.plans.inputs import last_landing, table, warehouse_after_daily_run, warehouse_after_silver
 from skyledger.sources.tables import Warehouse
 
 ROLE_VARIABLE = "skyledger_role"
@@ -40,24 +41,46 @@ def row_access_policy(spark: SparkSession, data_dir: str,
                       role_grants(spark, data_dir), role)
 
 
-def register_secure_view(wh: Warehouse, grants: DataFrame, view: str = SECURE_VIEW) -> str:
-    """Register the secured bookings view for SQL users. The caller's role is the session
-    variable ``skyledger_role``, read each time the view is queried; the administrator
-    role sees every row, other roles the rows of their granted continents."""
+def set_grants(wh: Warehouse, grants: DataFrame, clock: dt.datetime) -> None:
+    """Replace the warehouse's grants (``role_name``, ``continent_access``) as a whole."""
+    batch = wh.next_batch_id()
+    wh.write("user_continents", batch, grants)
+    wh.commit(batch, "access", ["user_continents"], clock, "INSERT OVERWRITE audit.user_continents")
+
+
+def register_secure_view(wh: Warehouse, view: str = SECURE_VIEW) -> str:
+    """Register the secured bookings view for SQL users, once for the life of a session.
+
+    The view names the warehouse's folders, not their files: each query of it reads what is
+    committed by then, the airports' current continents and the current grants. The caller's role
+    is the session variable ``skyledger_role``, also read each time. The administrator role sees
+    every row, other roles the rows of their granted continents.
+    """
     spark = wh.spark
-    tag = uuid.uuid4().hex[:12]
-    base = f"_bookings_with_continent_{tag}"
-    grant_view = f"_role_grants_{tag}"
-    with_continent(wh.read("fact_bookings"), wh.read("dim_airports")).createOrReplaceTempView(base)
-    grants.createOrReplaceTempView(grant_view)
-    spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING DEFAULT NULL")
+    table = lambda name: f"parquet.`{wh.root}/{name}`"
+    committed = lambda name: f"""
+        SELECT c.batch_id FROM {table('run_log')} c WHERE c.event = 'COMMIT' AND c.table_name = '{name}'
+        AND NOT EXISTS (SELECT 1 FROM {table('run_log')} r WHERE r.event = 'RETIRE'
+                        AND r.table_name = '{name}' AND r.note = CAST(c.batch_id AS STRING))"""
     admins = ", ".join(f"'{r}'" for r in ADMIN_ROLES)
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {ROLE_VARIABLE} STRING DEFAULT NULL")
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY VIEW {view} AS
-        SELECT b.* FROM {base} b
-        WHERE {ROLE_VARIABLE} IN ({admins})
-           OR EXISTS (SELECT 1 FROM {grant_view} g
-                      WHERE g.role_name = {ROLE_VARIABLE} AND g.continent_access = b.continent)
+        WITH airports AS (
+            SELECT airport_key, airport_name, country_name, continent FROM {table('dim_airports')}
+            WHERE batch_id IN ({committed('dim_airports')})
+            GROUP BY airport_key, airport_name, country_name, continent
+            HAVING sum(CASE change_action WHEN 'INSERT' THEN 1 ELSE -1 END) > 0
+        ), bookings AS (
+            SELECT {', '.join('f.' + c for c in schemas.FACT_COLS)}, a.continent
+            FROM {table('fact_bookings')} f LEFT JOIN airports a ON f.airport_key = a.airport_key
+            WHERE f.batch_id IN ({committed('fact_bookings')})
+        )
+        SELECT b.* FROM bookings b
+        WHERE {ROLE_VARIABLE} IN ({admins}) OR EXISTS (
+            SELECT 1 FROM {table('user_continents')} g
+            WHERE g.batch_id = (SELECT max(batch_id) FROM ({committed('user_continents')}))
+              AND g.role_name = {ROLE_VARIABLE} AND g.continent_access = b.continent)
     """)
     return view
 
@@ -72,8 +95,8 @@ def secure_bookings_view(spark: SparkSession, data_dir: str, role: str = "EU_ANA
                          ) -> DataFrame:
     """The secured view read as ``role``."""
     wh = warehouse_after_daily_run(spark, data_dir)
-    view = register_secure_view(wh, role_grants(spark, data_dir))
-    return read_as(spark, view, role)
+    set_grants(wh, role_grants(spark, data_dir), last_landing(spark, data_dir))
+    return read_as(spark, register_secure_view(wh), role)
 
 
 def secure_bookings_read(spark: SparkSession, data_dir: str, role: str = "EU_ANALYST"

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from skyledger import schemas
 from skyledger.functions import full_name, moment
 from skyledger.operators import changes as ch
-from skyledger.operators.dedup import latest_per_key
-from skyledger.operators.keys import assign_keys
 from skyledger.plans.inputs import table
 from skyledger.sources.scratch import scratch_root, written
 
@@ -103,7 +101,7 @@ def last_successful_delete(history: DataFrame):
     return row
 
 
-def _statement(spark: SparkSession, data_dir: str, q: str | None):
+def statement(spark: SparkSession, data_dir: str, q: str | None):
     history = statements(spark, data_dir)
     if q is None:
         return last_successful_delete(history)
@@ -116,13 +114,13 @@ def _statement(spark: SparkSession, data_dir: str, q: str | None):
 def before_statement(spark: SparkSession, data_dir: str, q: str | None = None) -> DataFrame:
     """The passenger table just before statement ``q`` started (default: the last
     successful delete on it); changes committed from its start on are excluded."""
-    stmt = _statement(spark, data_dir, q)
+    stmt = statement(spark, data_dir, q)
     return state_at(passenger_log(spark, data_dir), stmt.start_time, before=True)
 
 
 def _before_after(spark: SparkSession, data_dir: str, q: str | None):
     log = passenger_log(spark, data_dir)
-    stmt = _statement(spark, data_dir, q)
+    stmt = statement(spark, data_dir, q)
     before = state_at(log, stmt.start_time, before=True)
     done = log.where(F.col("query_id") == stmt.query_id).agg(F.max(TIME)).first()[0]
     if done is None:
@@ -130,32 +128,6 @@ def _before_after(spark: SparkSession, data_dir: str, q: str | None):
     return log, stmt, before, state_at(log, done), done
 
 
-def restore_missing(before: DataFrame, after: DataFrame, key: str = "passenger_id") -> DataFrame:
-    """Rows of ``before`` whose key has no row in ``after``: what a bad delete removed.
-    Keyed, so rows that survived (or were updated since) are not put back twice."""
-    return before.join(after.select(key).distinct(), key, "left_anti")
-
-
-def record_restore(spark: SparkSession, restored: DataFrame, statement_id: str,
-                   clock: dt.datetime, dest: str) -> None:
-    """Append the restored rows as INSERT changes of a new statement, so downstream
-    consumers see them as new rows."""
-    (ch.expand_copies(restored)
-     .select(*COLS, F.lit("INSERT").alias("change_action"),
-             F.lit(False).alias("change_is_update"), F.lit(statement_id).alias("query_id"),
-             moment(clock).alias(TIME))
-     .write.mode("append").parquet(dest))
-
-
-def restore_deleted(spark: SparkSession, data_dir: str, q: str | None = None) -> DataFrame:
-    """Put back the rows statement ``q`` removed, leaving surviving rows single."""
-    log, stmt, before, after, done = _before_after(spark, data_dir, q)
-    restored = restore_missing(before, after)
-    dest = f"{scratch_root(spark)}/passenger_changes"
-    record_restore(spark, restored, f"restore-{stmt.query_id}", done, dest)
-    return after.unionByName(restored)
-
-
 def restore_deleted_literal(spark: SparkSession, data_dir: str, q: str | None = None
                             ) -> DataFrame:
     """Restore by inserting the whole earlier table: surviving rows end up doubled."""
@@ -164,22 +136,6 @@ def restore_deleted_literal(spark: SparkSession, data_dir: str, q: str | None =
             .agg(F.sum("copies").cast("long").alias("copies")))
 
 
-def bad_delete_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the last successful delete on the passenger table, read the table before it
-    and put back only the missing rows."""
-    return restore_deleted(spark, data_dir, None)
-
-
-def recover_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the passenger table from its change log as of the last commit, written
-    as an independent table under its old name."""
-    log = passenger_log(spark, data_dir)
-    _, last = _log_bounds(log)
-    dest = f"{scratch_root(spark)}/staging_passengers"
-    state_at(log, last).write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)
-
-
 def change_feed(spark: SparkSession, data_dir: str, t1="2024-04-01 00:00:00",
                 t2="2024-10-01 00:00:00") -> DataFrame:
     """Row changes between the states at ``t1`` and ``t2``."""
@@ -250,34 +206,6 @@ def distinct_passenger_versions(spark: SparkSession, data_dir: str) -> DataFrame
                     .alias("full_name"), "nationality").distinct())
 
 
-def dimension_from_images(log: DataFrame, after=None, upto=None, key_after: int = 0
-                          ) -> DataFrame:
-    """Passenger dimension rows from the net insert images in ``(after, upto]``: one per
-    passenger, the image last inserted winning, keys numbered after ``key_after``."""
-    window = F.lit(True)
-    if after is not None:
-        window = window & (F.col(TIME) > moment(after))
-    if upto is not None:
-        window = window & (F.col(TIME) <= moment(upto))
-    scoped = log.where(window)
-    sign = F.when(F.col("change_action") == "INSERT", 1).otherwise(-1)
-    images = (scoped.groupBy(*COLS)
-              .agg(F.sum(sign).alias("_net"),
-                   F.max(F.when(F.col("change_action") == "INSERT", F.col(TIME))).alias("_last"))
-              .where(F.col("_net") > 0)
-              .select("passenger_id", full_name(F.col("first_name"), F.col("last_name"))
-                      .alias("full_name"), "nationality", "_last"))
-    chosen = latest_per_key(images, ["passenger_id"], ["_last", "full_name", "nationality"],
-                            ["full_name", "nationality"])
-    return assign_keys(chosen, "passenger_key", ["passenger_id"], key_after).select(
-        "passenger_key", "passenger_id", "full_name", "nationality")
-
-
-def dim_passengers_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passenger dimension built by consuming the whole change log once."""
-    return dimension_from_images(passenger_log(spark, data_dir))
-
-
 def changes_per_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per statement in the log: rows inserted, deleted and updated, with its start."""
     log = passenger_log(spark, data_dir)

@@ -226,6 +226,12 @@ def insert_images(changes: DataFrame, cols: list[str]) -> DataFrame:
     return net.where(F.col("_net") > 0).drop("_net")
 
 
+def pending_passengers(wh: Warehouse) -> DataFrame:
+    """Passenger rows inserted, net of deletes, that gold has not read yet."""
+    return insert_images(wh.history("staging_passengers", after_batch=wh.consumed_upto("gold")),
+                         schemas.PASSENGER_COLS)
+
+
 def upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
                       natural: str, key: str, attrs: list[str]) -> int:
     """Type-1 upsert: matched rows take the new attributes and keep their key; new rows
@@ -348,11 +354,9 @@ def _gold_changes(wh: Warehouse, batch: int, after: int,
                   on_write: Hook) -> tuple[int, dict[str, int]]:
     """Fold silver changes after batch ``after`` into both dimensions and the fact;
     returns the fact rows added and the largest key issued per table."""
-    p_images = insert_images(wh.history("staging_passengers", after_batch=after),
-                             schemas.PASSENGER_COLS)
-    p_rows = p_images.select("passenger_id",
-                             full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
-                             "nationality", "_inserted_in")
+    p_rows = pending_passengers(wh).select(
+        "passenger_id", full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
+        "nationality", "_inserted_in")
     high_p = upsert_dimension(wh, "dim_passengers", batch, p_rows, "passenger_id",
                               "passenger_key", ["full_name", "nationality"])
     _after_write(on_write, "dim_passengers")

@@ -111,7 +111,7 @@ def dim_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking fact after a daily run over every landed file."""
-    return warehouse_after_daily_run(spark, data_dir).read("fact_bookings")
+    return warehouse_after_daily_run(spark, data_dir).read("fact_bookings").select(*schemas.FACT_COLS)
 
 
 def unresolved_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def clone_fact_as_of(spark: SparkSession, data_dir: str, ts: dt.datetime | None
         ts = runs[math.ceil(len(runs) / 2) - 1].first_landed_at
     dest = f"{wh.root}/clones/fact_bookings"
     clone_table(wh, "fact_bookings", ts, dest)
-    return spark.read.parquet(dest)
+    return spark.read.parquet(dest).select(*schemas.FACT_COLS)
 
 
 def clone_table(wh: Warehouse, table: str, ts: dt.datetime, dest: str) -> None:
@@ -268,7 +268,8 @@ def fact_as_of_offset(spark: SparkSession, data_dir: str, offset_seconds: int =
     wh, runs = warehouse_after_replay(spark, data_dir)
     if now is None:
         now = runs[-1].first_landed_at + dt.timedelta(seconds=1800)
-    return wh.read("fact_bookings", upto_time=now + dt.timedelta(seconds=offset_seconds))
+    return wh.read("fact_bookings", upto_time=now + dt.timedelta(seconds=offset_seconds)).select(
+        *schemas.FACT_COLS)
 
 
 def undrop_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ Tables come in three kinds:
   the current table is the net of all changes (silver entities, dimensions).
 * ``snapshot`` - each batch holds the whole table (the small daily metrics table).
 
+A ``RETIRE`` row in ``run_log`` says that a later batch of an append table holds what is left of
+an earlier one, which current reads then leave out; reads of an earlier time still see it.
+
 A ``changes`` table can be compacted: :meth:`Warehouse.compact` writes the net rows up to
 its last committed batch into ``<table>__state``, so the current state (and any read at
 or after that batch) nets the compacted rows plus later batches only. History reads and
@@ -51,11 +54,13 @@ TABLES = {
                                                ("_file_seq", schemas.L)), "append"),
     "dim_passengers": (schemas.DIM_PASSENGERS, "changes"),
     "dim_airports": (schemas.DIM_AIRPORTS, "changes"),
-    "fact_bookings": (schemas.FACT_BOOKINGS, "append"),
+    "fact_bookings": (schemas.struct(*[(f.name, f.dataType) for f in schemas.FACT_BOOKINGS.fields],
+                                     ("_file_seq", schemas.L)), "append"),
     "agg_daily_booking_metrics": (schemas.struct(*[(f.name, f.dataType)
                                                    for f in schemas.DAILY_METRICS.fields],
                                                  ("_written_batch", schemas.L)), "snapshot"),
     "audit_log": (schemas.AUDIT_LOG, "append"),
+    "user_continents": (schemas.ROLE_GRANTS, "snapshot"),
 }
 
 
@@ -99,9 +104,12 @@ class Warehouse:
 
     def committed_batches(self, table: str, upto_time=None, below_batch=None,
                           after_batch=None) -> list[int]:
-        return sorted({r.batch_id for r in self.commits(table)
-                       if (upto_time is None or r.commit_time <= upto_time)
-                       and (below_batch is None or r.batch_id < below_batch)
+        seen = [r for r in self.log_rows() if r.table_name == table
+                and (upto_time is None or r.commit_time <= upto_time)
+                and (below_batch is None or r.batch_id < below_batch)]
+        retired = {int(r.note) for r in seen if r.event == "RETIRE"}
+        return sorted({r.batch_id for r in seen if r.event == "COMMIT"
+                       and r.batch_id not in retired
                        and (after_batch is None or r.batch_id > after_batch)})
 
     def consumed_upto(self, layer: str) -> int:
