@@ -33,5 +33,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def row_id(docs: DataFrame) -> Column:
-    """A 64-bit hash of a document row. Rows that agree in every column share it."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    """A 64-bit hash of a document row. Rows that agree in every column share it. The hash skips
+    NULLs, so which columns are NULL is hashed too: a value and a NULL swapped are another row."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])

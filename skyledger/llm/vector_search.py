@@ -100,12 +100,12 @@ class CentroidGraph:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows with an id and a finite vector other than zero, of the most common length."""
+    """``id`` and ``vector`` in double precision of the rows with an id and a finite vector other
+    than zero."""
+    rows = vectors.select(F.col("id").cast("long").alias("id"),
+                          F.col("vector").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    fine = vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
-    lengths = fine.groupBy(F.size("vector").alias("n")).agg(F.count(F.lit(1)).alias("rows"))
-    usual = lengths.orderBy(F.desc("rows"), "n").first()
-    return fine.where(F.size("vector") == (usual.n if usual else 0))
+    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -114,11 +114,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Euclidean distance on the given values, in double precision; ties go to the smaller id.
     Rows that repeat an id and vector count once. If there are ``k`` candidates or fewer, all
-    are returned. Unusable vectors (see :func:`usable`) take no part.
+    are returned. Unusable vectors (see :func:`usable`) take no part. Vectors of different
+    lengths have no distance: each length is searched by itself.
     """
+    rows, asked = usable(vectors), usable(queries)
+    lengths = [r.n for r in asked.select(F.size("vector").alias("n")).distinct().collect()]
+    found = rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, distance double")
+    for n in sorted(lengths):
+        alike = F.size("vector") == n
+        found = found.union(nearest_alike(rows.where(alike), asked.where(alike), k))
+    return found
+
+
+def nearest_alike(rows: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """:func:`nearest` for usable vectors of one length."""
     same = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
-    rows = usable(vectors.select(F.col("id").cast("long").alias("id"),
-                                 F.col("vector").cast("array<double>").alias("vector")))
     stored = written(rows.dropDuplicates(["id", "vector"]).withColumn(
         "copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
     sample = stored.orderBy(F.xxhash64(F.lit(7), "id"), "id").limit(SAMPLE).toPandas()
@@ -126,7 +136,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return stored.sparkSession.createDataFrame(
             [], "query_id long, rank int, id long, distance double")
     x = np.stack(sample["vector"].to_numpy())
-    dims = x.shape[1]
     graph = CentroidGraph(balanced_centroids(
         x, min(MOST_LISTS, len(x), -(-stored.count() // LIST_SIZE))))
     shared = stored.sparkSession.sparkContext.broadcast(graph)
@@ -165,9 +174,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                                         "query_id": part["id"].to_numpy()[r],
                                         "query": part["vector"].to_numpy()[r]})
 
-    asked = usable(queries.select(F.col("id").cast("long").alias("id"), F.col("vector").cast(
-        "array<double>").alias("vector"))).dropDuplicates(["id"]).where(F.size("vector") == dims)
-    probes = (asked.mapInPandas(choose, "list long, chunks long, query_id long, query array<double>")
+    probes = (asked.dropDuplicates(["id"]).mapInPandas(choose, "list long, chunks long, query_id long, query array<double>")
               .select("list", "query_id", "query", F.explode(F.sequence(
                   F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")))
     count = stored.sparkSession.createDataFrame(pd.DataFrame(

@@ -147,3 +147,12 @@ def test_robust_estimates_ignore_a_far_cluster(spark):
     found = quality.robust_estimates(points).first()
     assert np.abs(found.centre).max() < 0.2
     assert all(0.7 < found[f"c_{i}_{i}"] < 1.4 for i in range(dims))
+
+
+def test_a_value_and_a_null_swapped_are_two_documents(spark):
+    """Made-up rows that differ only in which column is NULL stay apart in every operator."""
+    docs = spark.createDataFrame([(1, "x", None, None, 1), (1, None, "x", None, 1),
+                                  (1, None, None, "x", 1)],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    assert mixing.copies_to_take(docs).select("id").distinct().count() == 3
+    assert line_runs.drop_shared_lines(docs).count() == 3

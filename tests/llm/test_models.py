@@ -191,3 +191,10 @@ def test_search_of_few_vectors_returns_all_others(spark):
     got = vector_search.nearest(rows, rows.where("id = 0")).orderBy("rank").collect()
     assert [(r["rank"], r.id, r.distance) for r in got] == [(1, 1, 1.0), (2, 2, 2.0), (3, 3, 3.0)]
     assert vector_search.nearest(rows.where("false"), rows).count() == 0
+
+
+def test_vectors_of_every_length_find_others_of_their_length(spark):
+    rows = spark.createDataFrame([(i, [float(i + 1)] * (2 + i % 3)) for i in range(30)],
+                                 "id long, vector array<double>")
+    found = vector_search.nearest(rows, rows.where("id < 3"), k=4).collect()
+    assert len(found) == 12 and all((r.query_id - r.id) % 3 == 0 for r in found)
