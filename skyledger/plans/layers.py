@@ -37,6 +37,7 @@ Hook = Callable[[str], None] | None
 SILVER_PROCS = ("process_silver_layer:passengers", "process_silver_layer:airports",
                 "process_silver_layer:bookings")
 GOLD_PROC = "process_gold_layer"
+LOAD = "CALL raw.load_raw_data()"
 SILVER_TABLES = ("staging_passengers", "staging_airports", "staging_flight_bookings")
 
 
@@ -83,7 +84,7 @@ def load_bronze(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
                  .orderBy("landed_at", "file_name").collect()]
     if not new_files:
         # Nothing landed since the last load: record the run, write no table.
-        wh.commit(wh.next_batch_id(), "bronze", [], clock, "CALL raw.load_raw_data()",
+        wh.commit(wh.next_batch_id(), "bronze", [], clock, LOAD,
                   note="", run_id=run_id)
         return RunResult("bronze", 0, {"files": 0})
     lines = delivery.lines([name for name, _ in new_files])
@@ -126,7 +127,7 @@ def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.dat
         typed.unpersist()
     names = [name for name, _ in new_files]
     wh.commit(batch, "bronze", ["raw_airline_data", "rejected_rows", "loaded_files"], clock,
-              "CALL raw.load_raw_data()", note=",".join(names), run_id=run_id,
+              LOAD, note=",".join(names), run_id=run_id,
               source_epoch=source_epoch)
     return RunResult("bronze", batch, {"files": len(names)})
 

@@ -1,7 +1,7 @@
 """Streaming jobs.
 
 * :func:`ingest_stage` - the stage folder as a file stream into the raw table.
-* :func:`upsert_passengers` - each landed file's raw rows upserted into silver passengers.
+* :func:`upsert_passengers` - the raw table's new rows upserted into silver passengers.
 * :func:`daily_metrics` - booking counts per departure date, status and ticket type as a
   streaming aggregate with no watermark, so a booking is never too late to count.
 * :func:`passenger_dimension` - the silver passenger change log folded into the
@@ -18,16 +18,18 @@ stream with an id of its own, so nothing of it is mistaken for a replay.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from skyledger import schemas
-from skyledger.functions import age_accepted, typed_age, lenient_date, full_name
+from skyledger.functions import full_name, lenient_date
 from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.merge import classify, upsert_changes
-from skyledger.plans import layers
+from skyledger.plans import inputs, layers
+from skyledger.sources.scratch import written
 from skyledger.sources.stage import csv_reader, malformed, number_lines
 from skyledger.sources.tables import Warehouse
 
@@ -40,14 +42,12 @@ LOG_SCHEMA = schemas.struct(*[(f.name, f.dataType) for f in schemas.STAGING_PASS
                             ("query_id", schemas.S), ("committed_at", schemas.TS))
 
 
-def stage_stream(spark: SparkSession, stage_dir: str, files_per_batch: int | None = 1
+def stage_stream(spark: SparkSession, stage_dir: str, files_per_batch: int
                  ) -> DataFrame:
     """The stage folder as a stream of delivered lines with their file and position.
     Files are taken oldest first; ``files_per_batch`` bounds a micro-batch."""
     reader = csv_reader(spark, streaming=True).option("maxFileAge", ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(stage_dir).select(
+    return reader.option("maxFilesPerTrigger", files_per_batch).csv(stage_dir).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.unix_micros(F.col("_metadata.file_modification_time")).alias("_landed_us"),
@@ -131,50 +131,71 @@ def ingest_stage(wh: Warehouse, stage_dir: str, checkpoint: str,
     run_available(writer, checkpoint, after_batch)
 
 
-# ---- raw rows -> silver passengers -----------------------------------------------------------
+# ---- raw table -> silver passengers ------------------------------------------------------------
 
-def upsert_passengers(wh: Warehouse, stage_dir: str, checkpoint: str,
-                      stop_after: int | None = None) -> None:
-    """Upsert each landed file's accepted rows into silver passengers, one file per
-    micro-batch in landing order; a passenger's last line in the file wins."""
+def raw_stream(wh: Warehouse) -> DataFrame:
+    """The raw table as a stream of the rows that loads have committed by now.
+
+    Start it after a load, not during one. A load that failed leaves files behind that no commit
+    names; their rows are skipped, and its retry writes files of its own.
+    """
+    schema = wh.schema("raw_airline_data")
+    loads = [r.batch_id for r in wh.commits("raw_airline_data") if r.query_text == layers.LOAD]
+    return (wh.spark.readStream.schema(T.StructType([*schema, T.StructField("batch_id", T.LongType())]))
+            .option("maxFileAge", ANY_AGE).option("ignoreMissingFiles", "true")
+            .parquet(f"{wh.root}/raw_airline_data").where(F.col("batch_id").isin(loads)))
+
+
+def upsert_passengers(wh: Warehouse, checkpoint: str, stop_after: int | None = None) -> None:
+    """Upsert the raw rows loaded since the last run into silver passengers, as one micro-batch;
+    a passenger's last line in load order wins. Only the passengers it names are read."""
     after_batch = StopAfter(stop_after)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         if wh.epoch_done("silver", stream_id(batch), epoch):
             return
-        lines = _lines_of(batch)
-        rows = (lines.where(~F.col("malformed") & age_accepted(F.col("age"))
-                            & F.col("passenger_id").isNotNull())
-                .withColumn("age", typed_age(F.col("age"))))
-        source = latest_per_key(rows, ["passenger_id"], ["line_no"], schemas.PASSENGER_ATTRS)
-        target = wh.read("staging_passengers")
+        source = written(latest_per_key(
+            batch.where(F.col("passenger_id").isNotNull()), ["passenger_id"],
+            ["_file_seq", "line_no"], schemas.PASSENGER_ATTRS), "new-passengers")
+        if source.isEmpty():
+            return
+        target = wh.read("staging_passengers", only=source.select("passenger_id"))
         batch_id = wh.next_batch_id()
-        changes = upsert_changes(classify(target, source, ["passenger_id"],
-                                          schemas.PASSENGER_ATTRS), schemas.PASSENGER_COLS)
-        wh.write("staging_passengers", batch_id, changes)
-        clock = max((t for _, t in _landings(batch)), default=dt.datetime(1970, 1, 1))
-        wh.commit(batch_id, "silver", ["staging_passengers"], clock,
-                  "MERGE INTO staging.staging_passengers", source_epoch=epoch,
-                  run_id=stream_id(batch))
+        wh.write("staging_passengers", batch_id, upsert_changes(classify(
+            target, source, ["passenger_id"], schemas.PASSENGER_ATTRS), schemas.PASSENGER_COLS))
+        wh.commit(batch_id, "silver", ["staging_passengers"],
+                  max(r.commit_time for r in wh.commits("raw_airline_data")),
+                  "MERGE INTO staging.staging_passengers", source_epoch=epoch, run_id=stream_id(batch))
         after_batch(epoch)
 
-    writer = stage_stream(wh.spark, stage_dir).writeStream.foreachBatch(sink)
-    run_available(writer, checkpoint, after_batch)
+    run_available(raw_stream(wh).writeStream.foreachBatch(sink), checkpoint, after_batch)
 
 
-# ---- raw rows -> daily metrics ---------------------------------------------------------------
+def each_load(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
+    """A warehouse into whose raw table the landed files are loaded one by one, after each."""
+    wh, files = inputs.new_warehouse(spark), inputs.delivery(spark, data_dir)
+    for row in layers.load_plan_rows(files):
+        layers.load_bronze(wh, files, row.first_landed_at, only_files=[row.file_name])
+        yield wh
 
-def daily_metrics(spark: SparkSession, stage_dir: str, checkpoint: str, dest: str,
-                  stop_after: int | None = None) -> None:
-    """Keep booking counts per (departure date, status, ticket type) over every accepted
-    line with a passenger and an airport. No watermark: the state holds one counter per
+
+def silver_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver passengers kept by a stream over the raw table, one micro-batch per landed file."""
+    for wh in each_load(spark, data_dir):
+        upsert_passengers(wh, f"{wh.root}/_checkpoints/silver")
+    return wh.read("staging_passengers")
+
+
+# ---- raw table -> daily metrics ----------------------------------------------------------------
+
+def daily_metrics(wh: Warehouse, checkpoint: str, dest: str, stop_after: int | None = None) -> None:
+    """Keep booking counts per (departure date, status, ticket type) over every raw row with a
+    passenger and an airport. No watermark: the state holds one counter per
     group (dates times statuses times ticket types, small), and a booking for a date
     long past still counts. Each micro-batch writes the complete table to its own folder
     under ``dest``; :func:`read_daily_metrics` reads the newest complete one."""
     after_batch = StopAfter(stop_after)
-    rows = stage_stream(spark, stage_dir, files_per_batch=None)
-    counts = (rows.where(~F.col("malformed") & age_accepted(F.col("age")) & F.col("passenger_id").isNotNull()
-                         & F.col("airport_name").isNotNull())
+    counts = (raw_stream(wh).where(F.col("passenger_id").isNotNull() & F.col("airport_name").isNotNull())
               .groupBy(lenient_date(F.col("departure_date")).alias("departure_date"),
                        "flight_status", "ticket_type")
               .agg(F.count(F.lit(1)).alias("total_bookings")))
@@ -198,6 +219,14 @@ def read_daily_metrics(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.parquet(f"{dest}/epoch={max(epochs)}")
 
 
+def streaming_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily booking counts from a streaming aggregate over the raw table, after every file."""
+    for wh in each_load(spark, data_dir):
+        daily_metrics(wh, f"{wh.root}/_checkpoints/metrics", f"{wh.root}/daily_metrics")
+    return read_daily_metrics(spark, f"{wh.root}/daily_metrics").select(
+        *schemas.METRIC_KEYS, "total_bookings")
+
+
 # ---- change log -> passenger dimension ---------------------------------------------------------
 
 def commit_images(changes: DataFrame) -> DataFrame:

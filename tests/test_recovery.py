@@ -116,3 +116,24 @@ def test_a_consumer_reads_each_change_once(spark, small):
     first = history.changes_since(spark, small, early, offsets=offsets)
     assert rows_of(first) == rows_of(history.changes_since(spark, small, early)) and first.count()
     assert history.changes_since(spark, small, early, offsets=offsets).count() == 0
+
+
+def test_raw_streams_resume_and_skip_what_no_load_committed(spark, small):
+    files = inputs.delivery(spark, small)
+    plan = layers.load_plan_rows(files)
+    names, clock = [r.file_name for r in plan], plan[-1].first_landed_at
+    wh = inputs.new_warehouse(spark)
+    layers.load_bronze(wh, files, clock, only_files=names[:2])
+    checkpoint = f"{wh.root}/checkpoint"
+    jobs.upsert_passengers(wh, checkpoint, stop_after=1)
+
+    def stop(table):
+        raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        layers.load_bronze(wh, files, clock, on_write=stop)
+    jobs.upsert_passengers(Warehouse(spark, wh.root), checkpoint)
+    layers.load_bronze(wh := Warehouse(spark, wh.root), files, clock)
+    jobs.upsert_passengers(wh, checkpoint)
+    assert rows_of(wh.read("staging_passengers")) == rows_of(warehouse.silver_passengers(spark, small))
+    assert len(wh.commits("staging_passengers")) == 2
