@@ -7,8 +7,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str],
                    value_cols: list[str]) -> DataFrame:
     """One row per key: the value columns of the row that sorts last by ``order_cols``.
 
-    Planned as a hash aggregate with ``max_by``, so each task collapses its own repeats
-    before the shuffle; a key holding a third of all rows costs one partial-aggregate
+    Planned as a sort aggregate with ``max_by`` (text has no place in a hash aggregate's
+    buffer): each task sorts its rows and collapses repeats before the shuffle, so a key holding a third of all rows costs one partial-aggregate
     entry per task, not a third of the data in one task. NULL values are taken as they
     are. ``order_cols`` must be unique within a key for the choice to be deterministic.
     """

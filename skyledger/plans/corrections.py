@@ -1,8 +1,10 @@
-"""Taking back a file that should not have been delivered."""
+"""Corrections of what is already loaded: a file taken back, a cleaning rule changed."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from string import ascii_uppercase as UPPER
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -103,13 +105,76 @@ def withdraw_file(wh: Warehouse, file_name: str, clock: dt.datetime,
                               ("gold", [*issued, "agg_daily_booking_metrics"])):
             wh.commit(batch, layer, tables, clock, f"withdraw {file_name}", note=mark,
                       consumed_upto=batch, key_high=issued)
-        for table, batches in replaced.items():
-            for old in batches:
-                wh.commit(batch, "withdrawal", [table], clock, f"withdraw {file_name}",
-                          event="RETIRE", note=str(old))
+        _retire(wh, batch, replaced, clock, f"withdraw {file_name}")
     return True
 
 
+def rebuild_from_raw(wh: Warehouse, clean: Callable[[DataFrame], DataFrame], clock: dt.datetime,
+                     on_write: layers.Hook = None) -> None:
+    """Make silver and gold anew from the raw table, each row passed through ``clean``, in one
+    commit: until then readers see the old tables.
+
+    Passengers and airports that stay keep their surrogate keys, and only those that differ are
+    written. Bookings, fact and metrics are replaced as a whole. A passenger whom the new rule no
+    longer names leaves silver; as after any delete, the dimension keeps them.
+    """
+    with wh.transaction():
+        batch, old = wh.next_batch_id(), {t: wh.committed_batches(t) for t in (
+            "staging_flight_bookings", "fact_bookings")}
+        rows = clean(wh.read("raw_airline_data"))
+        for table, source, attrs in zip(layers.SILVER_TABLES, layers.silver_sources(rows),
+                                        (schemas.PASSENGER_ATTRS, schemas.AIRPORT_COLS[1:])):
+            new, now, cols = written(source, "rebuilt"), wh.read(table), source.columns
+            gone = now.join(new, cols[0], "left_anti")
+            wh.write(table, batch, upsert_changes(classify(now, new, cols[:1], attrs), cols).unionByName(
+                delete_changes(gone, F.lit(True), cols)))
+        wh.write("staging_flight_bookings", batch, layers.silver_bookings(rows))
+        # Gold starts over: it counts and keeps only what it reads from here on.
+        wh.write("agg_daily_booking_metrics", batch, wh.read("agg_daily_booking_metrics").limit(0))
+        text = "rebuild silver and gold"
+        wh.commit(batch, "silver", list(layers.SILVER_TABLES), clock, text,
+                  consumed_upto=max([*wh.committed_batches("raw_airline_data"), wh.consumed_upto("silver")]))
+        wh.commit(batch, "rebuild", ["agg_daily_booking_metrics"], clock, text)
+        _retire(wh, batch, old, clock, text)
+        layers.process_gold(wh, clock, on_write)
+
+
+def _retire(wh: Warehouse, batch: int, replaced: dict[str, list[int]], clock: dt.datetime,
+            text: str) -> None:
+    for table, batches in replaced.items():
+        for old in batches:
+            wh.commit(batch, "correction", [table], clock, text, event="RETIRE", note=str(old))
+
+
+#: Flight statuses and ticket types.
+SPELLINGS = ("On Time", "Delayed", "Cancelled", "Economy", "Business", "First")
+
+
+def known_spellings(rows: DataFrame) -> DataFrame:
+    """``rows`` with known flight statuses and ticket types written alike: those that differ only
+    in ASCII case or in spaces around them. All other text stays."""
+    def spelled(c: str) -> Column:
+        plain = F.trim(F.translate(c, UPPER, UPPER.lower()))
+        return F.coalesce(*[F.when(plain == k.lower(), k) for k in SPELLINGS], F.col(c))
+
+    return rows.withColumns({c: spelled(c) for c in ("flight_status", "ticket_type")})
+
+
+def moved_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics that change when known statuses and ticket types are written alike and
+    the warehouse is rebuilt from its raw table."""
+    wh, clock, keys = new_warehouse(spark), last_landing(spark, data_dir), schemas.METRIC_KEYS
+    layers.daily_run(wh, delivery(spark, data_dir), clock)
+    counts = lambda before, after: wh.read("agg_daily_booking_metrics").select(
+        *keys, (F.col("total_bookings") * before).alias("bookings_before"),
+        (F.col("total_bookings") * after).alias("bookings_after"))
+    old = counts(1, 0)
+    rebuild_from_raw(wh, known_spellings, clock)
+    return old.union(counts(0, 1)).groupBy(*keys).agg(
+        F.sum("bookings_before").alias("bookings_before"), F.sum("bookings_after").alias(
+            "bookings_after")).where("bookings_before != bookings_after")
+
+
 def largest_file(spark: SparkSession, data_dir: str) -> str:
     """The file with the most delivered lines; of several, the one that loads first."""
     plan = file_load_plan(listing(spark, data_dir), feed(spark, data_dir))

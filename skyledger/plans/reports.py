@@ -1,6 +1,5 @@
 """Operational reports: hot keys, skew, data drift, sketches and statement activity."""
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -38,22 +37,16 @@ def frequent_passengers_top_k(spark: SparkSession, data_dir: str, k: int = 10) -
 
 
 def passenger_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers whose delivered attributes disagree between lines (NULL is one value)."""
-    rows = _silver_bookings(spark, data_dir)
-
-    def distinct_values(c: str):
-        return (F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
-                ).cast("long")
-
+    """Passengers whose delivered attributes disagree between lines (NULL is one value). Lines
+    are first reduced to each passenger's distinct attribute rows, most often very few."""
     names = {"first_name": "first_names", "last_name": "last_names", "gender": "genders",
              "age": "ages", "nationality": "nationalities"}
-    # Distinct counts multiply the rows they read, so only passengers that drift get there.
-    some = lambda c: F.count(c).between(1, F.count(F.lit(1)) - 1)
-    differs = reduce(lambda a, b: a | b, [
-        F.coalesce(F.min(c) != F.max(c), F.lit(False)) | some(c) for c in names])
-    drifting = rows.groupBy("passenger_id").agg(differs.alias("differs")).where("differs")
-    return rows.join(drifting, "passenger_id", "left_semi").groupBy("passenger_id").agg(
-        F.count(F.lit(1)).alias("lines"), *[distinct_values(c).alias(n) for c, n in names.items()])
+    kinds = _silver_bookings(spark, data_dir).groupBy("passenger_id", *names).agg(
+        F.count(F.lit(1)).alias("n"))
+    values = {n: (F.count_distinct(c) + F.max(F.col(c).isNull().cast("long"))).alias(n)
+              for c, n in names.items()}
+    return kinds.groupBy("passenger_id").agg(F.sum("n").alias("lines"), *values.values()).where(
+        F.greatest(*names.values()) > 1)
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str,

@@ -65,3 +65,28 @@ def test_a_withdrawn_file_never_landed(spark, odd, small, per_file):
     assert contents(wh) == expected
     with pytest.raises(LookupError):
         corrections.withdraw_file(wh, "no such file", clock)
+
+
+def test_a_rebuild_keeps_keys_and_repeats_itself(spark, small):
+    wh, clock = inputs.new_warehouse(spark), inputs.last_landing(spark, small)
+    files = inputs.delivery(spark, small)
+    names = [r.file_name for r in layers.load_plan_rows(files)]
+    layers.daily_run(wh, files, clock, only_files=names[:2])
+    before, people = contents(wh), rows_of(wh.read("dim_passengers"))
+
+    def stop(table):
+        raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        corrections.rebuild_from_raw(wh, corrections.known_spellings, clock, on_write=stop)
+    wh = Warehouse(spark, wh.root)
+    assert contents(wh) == before
+    corrections.rebuild_from_raw(wh, corrections.known_spellings, clock)
+    after = contents(wh)
+    assert after != before and rows_of(wh.read("dim_passengers")) == people
+    assert sum(after["fact_bookings"].values()) == sum(before["fact_bookings"].values())
+    corrections.rebuild_from_raw(wh, corrections.known_spellings, clock)
+    assert contents(wh) == after
+    layers.daily_run(wh, files, clock)  # a later file is loaded once, on top
+    assert wh.read("fact_bookings").count() == wh.read("staging_flight_bookings").where(
+        "airport_name is not null").count() > sum(before["fact_bookings"].values())
