@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from skyledger import schemas
 from skyledger.functions import lenient_date
 from skyledger.sources.stage import accepted_rows
-from skyledger.plans.inputs import feed, table
+from skyledger.plans.inputs import feed, listing, table, warehouse_after_daily_run
 from skyledger.plans.feed import fact_rows_from_feed
 
 
@@ -105,3 +105,40 @@ def statement_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count("end_time").alias("timed_statements"),
                  F.sum("_secs").alias("total_seconds"),
                  F.max("_secs").alias("max_seconds")))
+
+
+def late_bookings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and airport with a late booking: all bookings, those that depart before the day
+    their file first landed, and the most days in between. It sizes late-data handling."""
+    landed = listing(spark, data_dir).groupBy("file_name").agg(
+        F.to_date(F.min("landed_at")).alias("landed"))
+    rows = fact_rows_from_feed(spark, data_dir).select(
+        "file_name", "airport_name", lenient_date(F.col("departure_date")).alias("departs"))
+    days = F.date_diff("landed", "departs")
+    return (rows.groupBy("file_name", "airport_name", "departs").agg(F.count(F.lit(1)).alias("n"))
+            .join(landed, "file_name").groupBy("file_name", "airport_name")
+            .agg(F.sum("n").alias("bookings"),
+                 F.sum(F.when(days > 0, F.col("n")).otherwise(0)).alias("late_bookings"),
+                 F.max(days).cast("long").alias("max_days_late"))
+            .where(F.col("late_bookings") > 0))
+
+
+def airport_disruption_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and month of departure: the share of delayed or cancelled bookings, the share of
+    the month before, and the airport's rank on its continent (1 is the worst, ties share it)."""
+    wh = warehouse_after_daily_run(spark, data_dir)
+    status = F.lower(F.trim("flight_status"))
+    counts = (wh.read("fact_bookings").where(F.col("departure_date").isNotNull())
+              .groupBy("airport_key", F.trunc("departure_date", "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("bookings"),
+                   F.count_if(status.isin("delayed", "cancelled")).alias("disrupted")))
+    # From here on there is one row per airport and month.
+    shares = counts.join(wh.read("dim_airports"), "airport_key").withColumn(
+        "disrupted_share", F.col("disrupted") / F.col("bookings"))
+    months = Window.partitionBy("airport_name").orderBy("month")
+    just_before = F.lag("month").over(months) == F.add_months("month", -1)
+    rank = F.rank().over(Window.partitionBy("continent", "month").orderBy(F.desc("disrupted_share")))
+    return shares.select(
+        "airport_name", "month", "continent", "bookings", "disrupted", "disrupted_share",
+        F.when(just_before, F.lag("disrupted_share").over(months)).alias("previous_share"),
+        rank.cast("long").alias("continent_rank"))
