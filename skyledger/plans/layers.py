@@ -29,7 +29,7 @@ from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.keys import assign_keys, max_key
 from skyledger.operators.merge import classify, upsert_changes, INSERTED
 from skyledger.sources.scratch import written as stored
-from skyledger.sources.stage import Delivery
+from skyledger.sources.stage import Delivery, csv_line, field_count
 from skyledger.sources.tables import Warehouse
 
 Hook = Callable[[str], None] | None
@@ -39,6 +39,8 @@ SILVER_PROCS = ("process_silver_layer:passengers", "process_silver_layer:airport
 GOLD_PROC = "process_gold_layer"
 LOAD = "CALL raw.load_raw_data()"
 SILVER_TABLES = ("staging_passengers", "staging_airports", "staging_flight_bookings")
+#: Why a delivered line is set aside.
+TOO_FEW, TOO_MANY, BAD_AGE = "too few fields", "too many fields", "age is not an integer"
 
 
 @dataclass
@@ -91,6 +93,20 @@ def load_bronze(wh: Warehouse, delivery: Delivery, clock: dt.datetime,
     return write_bronze(wh, new_files, lines, clock, on_write, run_id=run_id)
 
 
+def load_outcome(wh: Warehouse) -> DataFrame:
+    """Per loaded file: its lines, those loaded, those set aside by reason, and the first of these.
+    Files of a header alone have zeros."""
+    of = lambda reason: F.count_if(F.col("reason") == reason)
+    aside = wh.read("rejected_rows").groupBy("file_name").agg(
+        of(TOO_FEW).alias("short_rows"), of(TOO_MANY).alias("long_rows"),
+        of(BAD_AGE).alias("bad_age_rows"), F.min("line_no").alias("first_rejected_line"))
+    kept = wh.read("raw_airline_data").groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    counts = ["loaded_rows", "short_rows", "long_rows", "bad_age_rows"]
+    return (wh.read("loaded_files").join(kept, "file_name", "left").join(aside, "file_name", "left")
+            .select("file_name", "data_rows", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+                    "first_rejected_line"))
+
+
 def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.datetime,
                  on_write: Hook = None, run_id: str | None = None,
                  source_epoch: int | None = None) -> RunResult:
@@ -102,10 +118,10 @@ def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.dat
     files = spark.createDataFrame(
         [(name, last_seq + i + 1, landed) for i, (name, landed) in enumerate(new_files)],
         "file_name string, _file_seq bigint, landed_at timestamp_ntz")
-    malformed = F.col("malformed") if "malformed" in lines.columns else F.lit(False)
+    if "misread" not in lines.columns:
+        lines = lines.withColumn("misread", F.lit(None).cast("string"))
     typed = (lines.join(files.drop("landed_at"), "file_name")
-             .withColumn("_malformed", malformed)
-             .withColumn("_accepted", ~F.col("_malformed") & age_accepted(F.col("age")))
+             .withColumn("_accepted", F.col("misread").isNull() & age_accepted(F.col("age")))
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         raw = typed.where("_accepted").withColumn("age", typed_age(F.col("age")))
@@ -113,8 +129,10 @@ def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.dat
         _after_write(on_write, "raw_airline_data")
         rejects = typed.where(~F.col("_accepted")).select(
             "file_name", "line_no", F.col("age").alias("raw_age"),
-            F.when(F.col("_malformed"), "not the number of fields of the layout")
-            .otherwise("age is not an integer").alias("reason"))
+            F.when(F.col("misread").isNull(), BAD_AGE)
+            .when(field_count(F.col("misread")) < len(schemas.FEED_FIELDS), TOO_FEW)
+            .otherwise(TOO_MANY).alias("reason"),
+            F.coalesce("misread", csv_line()).alias("line_text"))
         wh.write("rejected_rows", batch, rejects)
         _after_write(on_write, "rejected_rows")
         per_file = typed.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))

@@ -6,15 +6,31 @@ from skyledger import schemas
 from skyledger.functions import age_accepted, typed_age
 
 # How a delivered file is written: one header line, fields optionally double-quoted with
-# inner quotes doubled, NULL as an empty unquoted field and "" as the empty string.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "\\N",
+# inner quotes doubled, NULL as an empty unquoted field and "" as the empty string. A quoted
+# field may hold line breaks, so a file is read by one task; it holds one delivery, not a table.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "\\N", "multiLine": "true",
                "mode": "PERMISSIVE", "enforceSchema": "true",
                "columnNameOfCorruptRecord": "_misread"}
 
 
-def malformed() -> Column:
-    """Whether a line of a CSV scan has more or fewer fields than the layout."""
-    return F.col("_misread").isNotNull().alias("malformed")
+def misread() -> Column:
+    """The text of a line of a CSV scan that has more or fewer fields than the layout, else NULL."""
+    return F.col("_misread").alias("misread")
+
+
+def field_count(line: Column) -> Column:
+    """How many fields a delivered line has. Commas and line breaks inside quotes are part of
+    their field; only a quote at a field's start opens one, and one never closed runs to the end."""
+    bare = F.regexp_replace(line, r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"?', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","))) + 1
+
+
+def csv_line(fields: list[str] = schemas.FEED_FIELDS) -> Column:
+    """The fields as a delivered file writes them: quoted with inner quotes doubled, NULL as
+    nothing."""
+    quoted = [F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+              for c in fields]
+    return F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in quoted])
 
 
 def file_load_plan(listing: DataFrame, lines: DataFrame | None = None) -> DataFrame:
@@ -52,7 +68,7 @@ def with_file_position(scan: DataFrame) -> DataFrame:
     return scan.select(F.col("_metadata.file_name").alias("file_name"),
                        F.col("_metadata.file_block_start").alias("_split"),
                        F.monotonically_increasing_id().alias("_row"),
-                       *schemas.FEED_FIELDS, malformed())
+                       *schemas.FEED_FIELDS, misread())
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
@@ -72,13 +88,13 @@ def number_lines(positioned: DataFrame) -> DataFrame:
                             ["file_name", "_split"])
             .select("file_name",
                     (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-                    *schemas.FEED_FIELDS, "malformed"))
+                    *schemas.FEED_FIELDS, "misread"))
 
 
 def read_delivered_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read delivered CSV files by position, all 18 fields as text, with the file name
     and the data line number of each line (Spark's CSV source has no row index), and
-    ``malformed`` for a line with another number of fields."""
+    in ``misread`` the text of a line with another number of fields."""
     return number_lines(with_file_position(csv_reader(spark).csv(paths)))
 
 
@@ -99,8 +115,8 @@ class Delivery:
     """Where a warehouse's input comes from: the stage listing and the delivered lines.
 
     ``lines(files)`` returns the delivered lines (``file_name``, ``line_no`` and the 18
-    text fields) of the named files only, so each run reads just what it loads. A boolean
-    ``malformed`` may come along: such lines are set aside.
+    text fields) of the named files only, so each run reads just what it loads. A text
+    ``misread`` may come along: lines that have it are set aside.
     """
 
     def listing(self) -> DataFrame:
@@ -122,7 +138,7 @@ class StageDelivery(Delivery):
     def lines(self, files: list[str]) -> DataFrame:
         if not files:
             return self.spark.createDataFrame([], schemas.DELIVERED_LINE).withColumn(
-                "malformed", F.lit(False))
+                "misread", F.lit(None).cast("string"))
         return read_delivered_csv(self.spark, [f"{self.stage_dir}/{f}" for f in files])
 
 

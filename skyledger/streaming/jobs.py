@@ -30,7 +30,7 @@ from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.merge import classify, upsert_changes
 from skyledger.plans import inputs, layers
 from skyledger.sources.scratch import written
-from skyledger.sources.stage import csv_reader, malformed, number_lines
+from skyledger.sources.stage import csv_reader, misread, number_lines
 from skyledger.sources.tables import Warehouse
 
 #: A file counts however old it is next to the newest one.
@@ -51,7 +51,7 @@ def stage_stream(spark: SparkSession, stage_dir: str, files_per_batch: int
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.unix_micros(F.col("_metadata.file_modification_time")).alias("_landed_us"),
-        *schemas.FEED_FIELDS, malformed())
+        *schemas.FEED_FIELDS, misread())
 
 
 def _lines_of(batch: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _lines_of(batch: DataFrame) -> DataFrame:
     the micro-batch's own scan, before anything reorders it)."""
     positioned = batch.select("file_name", "_split",
                               F.monotonically_increasing_id().alias("_row"),
-                              *schemas.FEED_FIELDS, "malformed")
+                              *schemas.FEED_FIELDS, "misread")
     return number_lines(positioned)
 
 

@@ -51,17 +51,26 @@ def deliver(folder, name, lines, landed):
 
 
 def test_lines_with_other_fields_are_set_aside(spark, tmp_path):
-    deliver(tmp_path, "a.csv", [line("p1"), "p2,only two", line("p3") + ",one more", line("p4", "4.5"),
-                                line("p5")], 1_700_000_000)
+    broken = line("p6").replace("A, ", "A,,\n, ")  # commas and a line break inside quotes
+    lines = [line("p1"), "p2,only two", line("p3") + ",one more", line("p4", "4.5"), broken,
+             broken.rsplit(",", 1)[0], broken + ',"x\ny"', line("p5")]
+    deliver(tmp_path, "a.csv", lines, 1_700_000_000)
+    deliver(tmp_path, "empty.csv", [], 1_700_000_000)
     clock = dt.datetime(2024, 1, 1)
-    listing = spark.createDataFrame([("a.csv", clock)], "file_name string, landed_at timestamp_ntz")
+    listing = spark.createDataFrame([("a.csv", clock), ("empty.csv", clock)],
+                                    "file_name string, landed_at timestamp_ntz")
     wh = inputs.new_warehouse(spark)
     layers.load_bronze(wh, StageDelivery(spark, str(tmp_path), listing), clock)
     raw = wh.read("raw_airline_data").orderBy("line_no").collect()
     assert [(r.line_no, r.passenger_id, r.first_name) for r in raw] == [
-        (1, "p1", 'A, "B"'), (5, "p5", 'A, "B"')]
+        (1, "p1", 'A, "B"'), (5, "p6", 'A,,\n, "B"'), (8, "p5", 'A, "B"')]
     rejects = wh.read("rejected_rows").orderBy("line_no").collect()
-    assert [(r.line_no, "fields" in r.reason) for r in rejects] == [(2, True), (3, True), (4, False)]
+    assert [(r.line_no, r.reason, r.line_text) for r in rejects] == [
+        (n, reason, lines[n - 1]) for n, reason in [
+            (2, layers.TOO_FEW), (3, layers.TOO_MANY), (4, layers.BAD_AGE), (6, layers.TOO_FEW),
+            (7, layers.TOO_MANY)]]
+    assert {tuple(r) for r in layers.load_outcome(wh).collect()} == {
+        ("a.csv", 8, 3, 2, 2, 1, 2), ("empty.csv", 0, 0, 0, 0, 0, None)}
 
 
 def test_a_new_checkpoint_and_an_old_file_lose_nothing(spark, tmp_path):
