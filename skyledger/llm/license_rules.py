@@ -22,10 +22,7 @@ SENTENCES = {
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-title": "apache license version 2 0 january 2004",
-    "apache-name": "apache license",
-    "apache-version": "version 2 0 january 2004",
-    "apache-version-site": "version 2 0 january 2004 http www apache org licenses",
-    "spdx-apache": "spdx license identifier apache 2 0",
+    "apache-title-site": "apache license version 2 0 january 2004 http www apache org licenses",
     "mit-notice": "licensed under the mit license",
     "mit-released": "released under the mit license",
     "mit-title": "the mit license mit",
@@ -37,7 +34,6 @@ SENTENCES = {
                  "following conditions",
     "mit-condition": "the above copyright notice and this permission notice shall be included in all "
                      "copies or substantial portions of the software",
-    "spdx-mit": "spdx license identifier mit",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are "
                  "permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of "
@@ -48,14 +44,14 @@ SENTENCES = {
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be "
                  "used to endorse or promote products derived from this software without specific "
                  "prior written permission",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public "
-                  "license as published by the free software foundation either version 3 of the "
-                  "license or at your option any later version",
-    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public "
-                 "license as published by the free software foundation",
-    "gpl3-version": "either version 3 of the license or at your option any later version",
-    "spdx-gpl3": "spdx license identifier gpl 3 0 only",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or "
+                 "without fee is hereby granted provided that the above copyright notice and this "
+                 "permission notice appear in all copies",
+    "isc-grant-old": "permission to use copy modify and distribute this software for any purpose with or "
+                     "without fee is hereby granted provided that the above copyright notice and this "
+                     "permission notice appear in all copies",
+    "mpl2-form": "this source code form is subject to the terms of the mozilla public license v",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
     "cc-by-nc": "licensed under cc by nc 4 0",
@@ -74,23 +70,54 @@ RULES = [
     ("MIT", ["mit-title", "mit-grant", "mit-condition"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("Apache-2.0", ["apache-notice-long", "apache-compliance", "apache-copy"]),
-    ("Apache-2.0", ["apache-name", "apache-version"]),
-    ("Apache-2.0", ["apache-name", "apache-version-site"]),
-    ("GPL-3.0", ["gpl-terms", "gpl3-version"]),
     *[(licence, [sentence]) for licence, sentence in [
         ("Apache-2.0", "apache-notice"), ("Apache-2.0", "apache-notice-long"),
-        ("Apache-2.0", "apache-title"), ("Apache-2.0", "spdx-apache"), ("MIT", "mit-notice"),
-        ("MIT", "mit-released"), ("MIT", "mit-title"), ("MIT", "spdx-mit"),
-        ("GPL-3.0", "gpl3-notice"), ("GPL-3.0", "gpl3-terms"), ("GPL-3.0", "spdx-gpl3"),
+        ("Apache-2.0", "apache-title"), ("Apache-2.0", "apache-title-site"), ("MIT", "mit-notice"),
+        ("MIT", "mit-released"), ("MIT", "mit-title"), ("ISC", "isc-grant"), ("ISC", "isc-grant-old"),
+        ("MPL-2.0", "mpl2-form"), ("Unlicense", "unlicense"),
         ("CC-BY-4.0", "cc-by"), ("CC-BY-4.0", "cc-by-long"), ("CC-BY-SA-4.0", "cc-by-sa"),
         ("CC-BY-SA-4.0", "cc-by-sa-long"), ("CC-BY-NC-4.0", "cc-by-nc"), ("CC0-1.0", "cc0"),
         ("All-rights-reserved", "reserved")]],
 ]
 
+#: The GNU licences share their notices but for the name and the version.
+GNU = {"GPL": ("gnu general public license", ["2.0", "3.0"]),
+       "LGPL": ("gnu lesser general public license", ["2.1", "3.0"]),
+       "AGPL": ("gnu affero general public license", ["3.0"])}
+_TERMS = "you can redistribute it and or modify it under the terms of the"
+_PUBLISHED = "as published by the free software foundation"
+for _short, (_name, _versions) in GNU.items():
+    SENTENCES[f"{_short}-terms"] = f"{_TERMS} {_name} {_PUBLISHED}"
+    for _version in _versions:
+        _number = _version.removesuffix(".0").replace(".", " ")
+        _later = f"either version {_number} of the license or at your option any later version"
+        SENTENCES |= {f"later-{_version}": _later,
+                      f"{_short}-{_version}-later": f"{_TERMS} {_name} {_PUBLISHED} {_later}",
+                      f"{_short}-{_version}-only": f"{_TERMS} {_name} version {_number} {_PUBLISHED}",
+                      f"{_short}-{_version}-notice": f"this work is licensed under the {_name} version {_number}"}
+        RULES += [(f"{_short}-{_version}", names) for names in (
+            [f"{_short}-terms", f"later-{_version}"], [f"{_short}-{_version}-later"],
+            [f"{_short}-{_version}-only"], [f"{_short}-{_version}-notice"])]
+
+#: Every licence with an SPDX identifier can be stated by a tag; those of GNU say which versions.
+for _licence in sorted({licence for licence, _ in RULES} - {"All-rights-reserved"}):
+    for _suffix in ["", "-only", "-or-later"] if _licence.split("-")[0] in GNU else [""]:
+        _tag = f"{_licence}{_suffix}"
+        SENTENCES[f"spdx-{_tag}"] = "spdx license identifier " + _tag.lower().replace("-", " ").replace(".", " ")
+        RULES.append((_licence, [f"spdx-{_tag}"]))
+
+#: Words with a capital that licence sentences have in their middle, where a line may be wrapped.
+INNER = ("Affero|Apache|Attribution|BY|CC|Code|Commons|Creative|Form|Foundation|Free|General|GNU|International|January|"
+         "Lesser|License|MIT|Mozilla|Public|ShareAlike|Software|Source|Version")
+
 #: Sentences end at a mark before white space, at an empty line, and at a line break before a
-#: capital: licence texts are often wrapped, and a wrapped line mostly goes on in lower case.
+#: capital: licence texts are often wrapped, and a wrapped line mostly goes on in lower case or with
+#: an INNER word. The marks that open a line of a comment count as white space there, and a
+#: comment ends with its last line.
 #: An SPDX tag is a sentence from its name to the end of its line, as code may stand around it.
-SENTENCE_END = (r"(?<=[.!?;:])(?<!SPDX-License-Identifier:)\s+|\n\s*(?=[\n\p{Lu}])"
+SENTENCE_END = (r"(?<=[.!?;:])(?<![;\n];)(?<!SPDX-License-Identifier:)\s+"
+                r"|\n[\s/*#;%!<>-]*(?=[\n\p{Lu}])(?!(?:" + INNER + r")\b)"
+                r"|\n(?<=(?:^|\n)[ \t]{0,20}(?://|#|;|--|%)[^\n]{0,200}\n)(?![\s/*#;%-])"
                 r"|(?=SPDX-License-Identifier:)|\n(?<=SPDX-License-Identifier:[^\n]{1,80}\n)")
 
 

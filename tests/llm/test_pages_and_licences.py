@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import textwrap
 
 import pytest
 
@@ -97,17 +98,17 @@ You may obtain a copy of the License at
 
     http://www.apache.org/licenses/LICENSE-2.0"""),
     ("Apache-2.0", ["apache-title"], "Apache License, Version 2.0, January 2004"),
-    ("Apache-2.0", ["apache-name", "apache-version"],
+    ("Apache-2.0", ["apache-title"],
      "        Apache License\n   Version 2.0, January 2004\n\nTerms"),
-    ("Apache-2.0", ["apache-name", "apache-version-site"],
+    ("Apache-2.0", ["apache-title-site"],
      """                                 Apache License
                            Version 2.0, January 2004
                         http://www.apache.org/licenses/
 
    TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""),
-    ("Apache-2.0", ["spdx-apache"], "// Copyright the authors\n// SPDX-License-Identifier: Apache-2.0\npackage a"),
-    ("MIT", ["spdx-mit"], "# SPDX-License-Identifier: MIT\nimport os"),
-    ("GPL-3.0", ["spdx-gpl3"], "/* SPDX-License-Identifier: GPL-3.0-only */\nint x;"),
+    ("Apache-2.0", ["spdx-Apache-2.0"], "// Copyright the authors\n// SPDX-License-Identifier: Apache-2.0\npackage a"),
+    ("MIT", ["spdx-MIT"], "# SPDX-License-Identifier: MIT\nimport os"),
+    ("GPL-3.0", ["spdx-GPL-3.0-only"], "/* SPDX-License-Identifier: GPL-3.0-only */\nint x;"),
     ("MIT", ["mit-notice"], "Licensed under the MIT license."),
     ("MIT", ["mit-released"], "Released under the MIT License."),
     ("MIT", ["mit-title", "mit-grant", "mit-condition"], """The MIT License (MIT)
@@ -137,14 +138,14 @@ modification, are permitted provided that the following conditions are met:
 3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
    this software without specific prior written permission."""),
-    ("GPL-3.0", ["gpl3-notice"],
+    ("GPL-3.0", ["GPL-3.0-notice"],
      "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", ["gpl3-terms"],
+    ("GPL-3.0", ["GPL-3.0-later"],
      """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version."""),
-    ("GPL-3.0", ["gpl-terms", "gpl3-version"],
+    ("GPL-3.0", ["GPL-terms", "later-3.0"],
      """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 3 of the License, or
@@ -158,7 +159,60 @@ the Free Software Foundation; either version 3 of the License, or
      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", ["cc0"], "This work is dedicated to the public domain."),
     ("All-rights-reserved", ["reserved"], "Copyright 2020 Nobody. All rights reserved."),
+    ("ISC", ["isc-grant"], """Copyright (c) 2020 Nobody
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("ISC", ["isc-grant-old"], """Permission to use, copy, modify, and distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("MPL-2.0", ["mpl2-form"], """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", ["unlicense"], "This is free and unencumbered software released into the public domain."),
 ]
+GNU_NAMES = [("GPL", "2.0", "GNU General Public License"), ("GPL", "3.0", "GNU General Public License"),
+             ("LGPL", "2.1", "GNU Lesser General Public License"),
+             ("LGPL", "3.0", "GNU Lesser General Public License"),
+             ("AGPL", "3.0", "GNU Affero General Public License")]
+for short, version, name in GNU_NAMES:
+    licence, number = f"{short}-{version}", version.removesuffix(".0")
+    notice = ("This library is free software; you can redistribute it and/or modify it under the terms of the\n"
+              f"{name}%s as published by the Free Software Foundation%s")
+    later = f" either\nversion {number} of the License, or (at your option) any later version."
+    ORIGINALS += [
+        (licence, [f"{short}-terms", f"later-{version}"], notice % ("", ";" + later)),
+        (licence, [f"{licence}-later"], notice % ("", "," + later)),
+        (licence, [f"{licence}-only"], notice % (f" version {number}", ".")),
+        (licence, [f"{licence}-notice"], f"This work is licensed under the {name}, version {number}."),
+        *[(licence, [f"spdx-{licence}{end}"], f"SPDX-License-Identifier: {licence}{end}")
+          for end in ("", "-only", "-or-later")]]
+ORIGINALS += [(tag, [f"spdx-{tag}"], f"SPDX-License-Identifier: {tag}") for tag in (
+    "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "ISC", "MPL-2.0",
+    "Unlicense")]
+
+
+def in_comment(text, first, mark, last):
+    """A file with ``text`` as a comment below a line of copyright, and code below it."""
+    lines = ["Copyright (c) 2020 Nobody", "", *text.split("\n")]
+    return "\n".join([*first, *[(mark + line).rstrip() for line in lines], *last, "import os", ""])
+
+
+def wrapped(text, width):
+    return "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))
+
+
+def test_licences_in_comments_and_wrapped_otherwise(spark):
+    styles = [([], "// ", []), ([], "# ", []), (["/*"], " * ", [" */"]), (["<!--"], "", ["-->"]), ([], ";; ", []),
+              ([], "-- ", [])]
+    cases = [(licence, in_comment(text, *style)) for licence, _, text in ORIGINALS for style in styles]
+    cases += [(licence, in_comment(wrapped(text, width), *styles[2])) for licence, names, text in ORIGINALS
+              for width in (40, 57, 66, 71, 90, 120) if not names[0].startswith("spdx")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    rows = {r.doc_id: r.licences for r in license_rules.find_licences(docs).collect()}
+    missed = [(licence, rows[i], text) for i, (licence, text) in enumerate(cases) if rows[i] != [licence]]
+    assert not missed, (len(missed), missed[:3])
 
 
 def test_every_known_sentence_is_found_in_its_original_spelling(spark):
