@@ -107,6 +107,42 @@ def load_outcome(wh: Warehouse) -> DataFrame:
                     "first_rejected_line"))
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Delivered lines with ``_accepted``: whether they have the layout's fields and their age types."""
+    if "misread" not in lines.columns:
+        lines = lines.withColumn("misread", F.lit(None).cast("string"))
+    return lines.withColumn("_accepted", F.col("misread").isNull() & age_accepted(F.col("age")))
+
+
+def raw_rows(judged: DataFrame) -> DataFrame:
+    return judged.where("_accepted").withColumn("age", typed_age(F.col("age")))
+
+
+def reject_rows(judged: DataFrame) -> DataFrame:
+    """The lines set aside, with the reason and their text."""
+    return judged.where(~F.col("_accepted")).select(
+        "file_name", "line_no", F.col("age").alias("raw_age"),
+        F.when(F.col("misread").isNull(), BAD_AGE)
+        .when(field_count(F.col("misread")) < len(schemas.FEED_FIELDS), TOO_FEW)
+        .otherwise(TOO_MANY).alias("reason"),
+        F.coalesce("misread", csv_line()).alias("line_text"))
+
+
+def file_contents(judged: DataFrame) -> DataFrame:
+    """Per file with lines: their number and a hash of all of them, to tell changed content."""
+    fields = [F.coalesce(c, F.lit("\0")) for c in (*schemas.FEED_FIELDS, "misread")]
+    return judged.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"), F.bit_xor(
+        F.xxhash64("line_no", *fields)).alias("content_hash"))
+
+
+def file_records(files: DataFrame, contents: DataFrame) -> DataFrame:
+    """What ``loaded_files`` holds of ``files``; those of a header alone have no lines."""
+    zero = F.lit(0).cast("long")
+    return files.join(contents, "file_name", "left").select(
+        "file_name", "load_seq", "landed_at",
+        *[F.coalesce(c, zero).alias(c) for c in ("data_rows", "content_hash")])
+
+
 def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.datetime,
                  on_write: Hook = None, run_id: str | None = None,
                  source_epoch: int | None = None) -> RunResult:
@@ -118,28 +154,15 @@ def write_bronze(wh: Warehouse, new_files: list, lines: DataFrame, clock: dt.dat
     files = spark.createDataFrame(
         [(name, last_seq + i + 1, landed) for i, (name, landed) in enumerate(new_files)],
         "file_name string, _file_seq bigint, landed_at timestamp_ntz")
-    if "misread" not in lines.columns:
-        lines = lines.withColumn("misread", F.lit(None).cast("string"))
-    typed = (lines.join(files.drop("landed_at"), "file_name")
-             .withColumn("_accepted", F.col("misread").isNull() & age_accepted(F.col("age")))
+    typed = (judged_lines(lines.join(files.drop("landed_at"), "file_name"))
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        raw = typed.where("_accepted").withColumn("age", typed_age(F.col("age")))
-        wh.write("raw_airline_data", batch, raw)
+        wh.write("raw_airline_data", batch, raw_rows(typed))
         _after_write(on_write, "raw_airline_data")
-        rejects = typed.where(~F.col("_accepted")).select(
-            "file_name", "line_no", F.col("age").alias("raw_age"),
-            F.when(F.col("misread").isNull(), BAD_AGE)
-            .when(field_count(F.col("misread")) < len(schemas.FEED_FIELDS), TOO_FEW)
-            .otherwise(TOO_MANY).alias("reason"),
-            F.coalesce("misread", csv_line()).alias("line_text"))
-        wh.write("rejected_rows", batch, rejects)
+        wh.write("rejected_rows", batch, reject_rows(typed))
         _after_write(on_write, "rejected_rows")
-        per_file = typed.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows"))
-        loaded_now = (files.join(per_file, "file_name", "left")
-                      .select("file_name", F.col("_file_seq").alias("load_seq"), "landed_at",
-                              F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows")))
-        wh.write("loaded_files", batch, loaded_now)
+        wh.write("loaded_files", batch, file_records(
+            files.withColumnRenamed("_file_seq", "load_seq"), file_contents(typed)))
         _after_write(on_write, "loaded_files")
     finally:
         typed.unpersist()
@@ -269,7 +292,7 @@ def upsert_dimension(wh: Warehouse, table: str, batch: int, images: DataFrame,
     return max(issued, max_key(wh.spark.read.parquet(wh.partition_path(table, batch)), key))
 
 
-def _read_with(wh: Warehouse, table: str, batch: int, staged=None) -> DataFrame:
+def read_with(wh: Warehouse, table: str, batch: int, staged=None) -> DataFrame:
     """A table as committed plus the batch this run has staged for it (when ``staged``,
     the tables this run wrote, is given and names it)."""
     from skyledger.operators.changes import expand_copies
@@ -356,7 +379,7 @@ def process_gold(wh: Warehouse, clock: dt.datetime, on_write: Hook = None,
     if metrics_null_keys == "match":
         metrics = add_new_counts(current, _fact_since_metrics(wh, batch, written), clock, batch)
     else:
-        metrics = refresh_metrics(current, _read_with(wh, "fact_bookings", batch, written),
+        metrics = refresh_metrics(current, read_with(wh, "fact_bookings", batch, written),
                                   clock, batch, metrics_null_keys)
     wh.write("agg_daily_booking_metrics", batch, metrics)
     _after_write(on_write, "agg_daily_booking_metrics")
@@ -389,8 +412,8 @@ def _gold_changes(wh: Warehouse, batch: int, after: int,
     # New bookings are looked up in the dimensions as this run just left them.
     bookings = (wh.history("staging_flight_bookings", after_batch=after)
                 .where(F.col("airport_name").isNotNull()))
-    dim_p = _read_with(wh, "dim_passengers", batch).select("passenger_id", "passenger_key")
-    dim_a = _read_with(wh, "dim_airports", batch).select("airport_name", "airport_key")
+    dim_p = read_with(wh, "dim_passengers", batch).select("passenger_id", "passenger_key")
+    dim_a = read_with(wh, "dim_airports", batch).select("airport_name", "airport_key")
     resolved = bookings.join(dim_p, "passenger_id").join(dim_a, "airport_name")
     issued = wh.issued_key("fact_bookings", "booking_key")
     fact_new = assign_keys(resolved, "booking_key", ["batch_id", "_file_seq", "line_no"], issued)

@@ -34,7 +34,8 @@ DELIVERED_LINE = struct(("file_name", S), ("line_no", L), *[(n, S) for n in FEED
 RAW = struct(("file_name", S), ("line_no", L),
              *[(n, L if n == "age" else S) for n in FEED_FIELDS])
 REJECTS = struct(("file_name", S), ("line_no", L), ("raw_age", S), ("reason", S), ("line_text", S))
-LOADED_FILES = struct(("file_name", S), ("load_seq", L), ("landed_at", TS), ("data_rows", L))
+LOADED_FILES = struct(("file_name", S), ("load_seq", L), ("landed_at", TS), ("data_rows", L),
+                      ("content_hash", L))
 STAGE_LISTING = struct(("file_name", S), ("landed_at", TS))
 
 STAGING_PASSENGERS = struct(("passenger_id", S), ("first_name", S), ("last_name", S),

@@ -1,5 +1,7 @@
 """A withdrawn file leaves what a run over all other files gives."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from skyledger.sources.tables import Warehouse
 
 from helpers import rows_of
 
+KEYS = [("dim_passengers", "passenger_id", "passenger_key"), ("dim_airports", "airport_name", "airport_key")]
 PUBLIC = {
     "raw_airline_data": ["file_name", "line_no", *schemas.FEED_FIELDS],
     "rejected_rows": ["file_name", "line_no", "raw_age"],
@@ -67,6 +70,44 @@ def test_a_withdrawn_file_never_landed(spark, odd, small, per_file):
         corrections.withdraw_file(wh, "no such file", clock)
 
 
+def test_changed_files_replace_what_they_brought(spark, small):
+    feed, listing = inputs.feed(spark, small), inputs.listing(spark, small)
+    clock, later = inputs.last_landing(spark, small), inputs.last_landing(spark, small) + dt.timedelta(hours=1)
+    names = [r.file_name for r in layers.load_plan_rows(TableDelivery(feed, listing))]
+    # Made up for the test: wrong ids and airports in every second file, and the last lacks its lines.
+    wrong = F.col("file_name").isin(names[1::2])
+    faulty = feed.where(F.col("file_name") != names[-1]).withColumns({c: F.when(
+        wrong, F.concat(F.lit("X"), c)).otherwise(F.col(c)) for c in ("passenger_id", "airport_name")})
+    again = spark.createDataFrame([(n, later) for n in names], listing.schema)  # all, changed or not
+    corrected = TableDelivery(feed, listing.union(again))
+    wh, right = inputs.new_warehouse(spark), inputs.new_warehouse(spark)
+    layers.daily_run(wh, TableDelivery(faulty, listing), clock)
+    layers.daily_run(right, TableDelivery(feed, listing), clock)
+    before, expected = contents(wh), contents(right)
+    keys = {t: dict(wh.read(t).select(n, k).collect()) for t, n, k in KEYS}
+
+    def stop(table):
+        raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        corrections.reload_changed_files(wh, corrected, later, on_write=stop)
+    wh = Warehouse(spark, wh.root)
+    assert contents(wh) == before != expected
+    has_lines = {r.file_name for r in feed.select("file_name").distinct().collect()}
+    assert set(corrections.reload_changed_files(wh, corrected, later)) == has_lines & {*names[1::2], names[-1]}
+    wh = Warehouse(spark, wh.root)
+    assert contents(wh) == expected
+    for t, n, k in KEYS:
+        now = dict(wh.read(t).select(n, k).collect())
+        assert all(now[name] == key for name, key in keys[t].items() if name in now)
+        assert len(set(now.values())) == len(now)
+    booking_keys = [r.booking_key for r in wh.read("fact_bookings").collect()]
+    assert len(set(booking_keys)) == len(booking_keys)
+    assert corrections.reload_changed_files(wh, corrected, later) == []
+    layers.daily_run(wh, corrected, later)
+    assert contents(wh) == expected
+
+
 def test_a_rebuild_keeps_keys_and_repeats_itself(spark, small):
     wh, clock = inputs.new_warehouse(spark), inputs.last_landing(spark, small)
     files = inputs.delivery(spark, small)
