@@ -39,14 +39,12 @@ def upsert_changes(classified: DataFrame, cols: list[str]) -> DataFrame:
     image as DELETE and the new one as INSERT, both flagged as halves of an update.
     Unchanged matches write nothing. ``cols`` are the table's columns in order; an old
     image takes ``_old_<col>`` where present."""
-    new_rows = (classified.where(F.col("_outcome") != UNCHANGED)
-                .select(*[F.col(c) for c in cols], F.lit("INSERT").alias("change_action"),
-                        (F.col("_outcome") == CHANGED).alias("change_is_update")))
-    old_rows = (classified.where(F.col("_outcome") == CHANGED)
-                .select(*[F.col(f"_old_{c}").alias(c) for c in cols],
-                        F.lit("DELETE").alias("change_action"),
-                        F.lit(True).alias("change_is_update")))
-    return new_rows.unionByName(old_rows)
+    changed = F.col("_outcome") == CHANGED
+    new = F.struct(*cols, F.lit("INSERT").alias("change_action"), changed.alias("change_is_update"))
+    old = F.struct(*[F.col(f"_old_{c}").alias(c) for c in cols],
+                   F.lit("DELETE").alias("change_action"), F.lit(True).alias("change_is_update"))
+    return (classified.where(F.col("_outcome") != UNCHANGED)
+            .select(F.inline(F.when(changed, F.array(new, old)).otherwise(F.array(new)))))
 
 
 def delete_changes(current: DataFrame, predicate: Column, cols: list[str]) -> DataFrame:
