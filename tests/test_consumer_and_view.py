@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import access, consumer, inputs, layers
 from skyledger.sources.tables import Warehouse
+from skyledger.streaming import jobs
 
 from helpers import rows_of
 
@@ -58,3 +59,22 @@ def test_one_view_shows_later_loads_and_grants(spark, small):
     # What a run has written but not committed is not shown.
     wh.write("fact_bookings", wh.next_batch_id(), wh.read("fact_bookings"))
     check("ACCOUNTADMIN")
+
+
+def test_days_read_together_equal_runs_day_by_day(spark):
+    """Made-up passengers that are inserted, renamed, deleted and inserted again over four days."""
+    day = dt.datetime(2024, 5, 1, 9)
+    log = spark.createDataFrame(
+        [(p, name, "Z", "f", 30, "X", action, False, "q", day + dt.timedelta(days=d, hours=h)) for p, name, action, d, h in [
+            ("p2", "A", "INSERT", 0, 0), ("p1", "A", "INSERT", 0, 1), ("p2", "A", "DELETE", 1, 0),
+            ("p2", "B", "INSERT", 1, 0), ("p2", "B", "INSERT", 1, 0), ("p1", "A", "DELETE", 2, 0),
+            ("p0", "C", "INSERT", 4, 0), ("p1", "A", "INSERT", 4, 1), ("p3", "D", "INSERT", 4, 1),
+            ("p3", "D", "DELETE", 4, 2)]], jobs.LOG_SCHEMA)
+    together, single = inputs.new_warehouse(spark), inputs.new_warehouse(spark)
+    runs = consumer.consume_daily(together, log)
+    ends = [dt.datetime.combine(d, dt.time.max) for d, _ in runs]
+    assert len(runs) == 4 and [r for _, r in runs] == [consumer.consume(single, log, end) for end in ends]
+    for end in ends:
+        assert rows_of(together.read("dim_passengers", upto_time=end)) == rows_of(
+            single.read("dim_passengers", upto_time=end))
+    assert consumer.consume(Warehouse(spark, together.root), log) is None
