@@ -101,7 +101,7 @@ def _replace_files(wh: Warehouse, files: dict[str, int], lines: DataFrame | None
         for table, c, key in (("dim_passengers", "passenger_id", "passenger_key"),
                               ("dim_airports", "airport_name", "airport_key")):
             resolved = resolved.join(layers.read_with(wh, table, batch).select(c, key), c)
-        facts = written(assign_keys(resolved, "booking_key", ["_file_seq", "line_no"], wh.issued_key(
+        facts = written(layers.new_facts(resolved, ["_file_seq", "line_no"], wh.issued_key(
             "fact_bookings", "booking_key")).select(*fact.columns), "facts")
         counts = counts.union(count(facts, 1))
     counts = counts.groupBy(*schemas.METRIC_KEYS).agg(F.sum("total_bookings").alias("total_bookings"))
