@@ -42,7 +42,7 @@ def per_batch(rows: DataFrame) -> dict[int, int]:
     return {r.batch_id: r["count"] for r in rows.groupBy("batch_id").count().collect()}
 
 
-def upsert_dimension(wh: Warehouse, table: str, images: DataFrame, natural: str, key: str,
+def upsert_dimension(wh: Warehouse, table: str, last: int, images: DataFrame, natural: str, key: str,
                      attrs: list[str]) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
     """Upsert each batch's ``images`` (one per natural key) into the new dimension ``table``.
     Returns each natural key with its surrogate key, how many keys each batch issued, and how many
@@ -53,7 +53,7 @@ def upsert_dimension(wh: Warehouse, table: str, images: DataFrame, natural: str,
     changed = found.where(F.col("_outcome") == CHANGED).join(keys, natural)
     rows = wh.write_batches(table, upsert_changes(
         fresh.unionByName(changed).withColumn(f"_old_{key}", F.col(key)),
-        ["batch_id", key, natural, *attrs]))
+        ["batch_id", key, natural, *attrs]), last)
     return keys, per_batch(fresh), rows
 
 
@@ -83,9 +83,10 @@ def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook
             metrics_null_keys: str = "match") -> None:
     """One daily run per file of ``plan`` (in load order) on a new warehouse, each run's clock its
     file's landing. All become visible together; if anything fails, none of them happened."""
-    runs = wh.spark.createDataFrame(
+    # One row per file, as the plan: stored, so that later steps read it without Python.
+    runs = F.broadcast(written(wh.spark.createDataFrame(
         [(r.file_name, i, r.first_landed_at, BATCHES * i - 2, BATCHES * i) for i, r in enumerate(plan, 1)],
-        "file_name string, load_seq bigint, landed_at timestamp_ntz, batch_id bigint, gold bigint")
+        "file_name string, load_seq bigint, landed_at timestamp_ntz, batch_id bigint, gold bigint"), "runs"))
     last = BATCHES * len(plan)
     rows: dict[str, dict[int, int]] = {}  # by table and batch
 
@@ -94,7 +95,7 @@ def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook
         layers._after_write(on_write, table)
 
     def write(table: str, frame: DataFrame) -> None:
-        note(table, wh.write_batches(table, frame))
+        note(table, wh.write_batches(table, frame, last))
 
     def following(table: str) -> DataFrame:
         """What the runs wrote into ``table``, as rows of each run's next batch."""
@@ -118,18 +119,18 @@ def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook
 
     issued, inserted = {}, F.col("change_action") == "INSERT"
     passengers, issued["dim_passengers"], count = upsert_dimension(
-        wh, "dim_passengers", following("staging_passengers").where(inserted).select(
+        wh, "dim_passengers", last, following("staging_passengers").where(inserted).select(
             "batch_id", "passenger_id", "nationality",
             full_name(F.col("first_name"), F.col("last_name")).alias("full_name")),
         "passenger_id", "passenger_key", ["full_name", "nationality"])
     note("dim_passengers", count)
     airports, issued["dim_airports"], count = upsert_dimension(
-        wh, "dim_airports", following("staging_airports").where(inserted), "airport_name",
+        wh, "dim_airports", last, following("staging_airports").where(inserted), "airport_name",
         "airport_key", ["country_name", "continent"])
     note("dim_airports", count)
     bookings = following("staging_flight_bookings").join(passengers, "passenger_id").join(
         airports, "airport_name")
-    write("fact_bookings", assign_keys(bookings, "booking_key", ["_file_seq", "line_no"], 0))
+    write("fact_bookings", layers.new_facts(bookings, ["batch_id", "_file_seq", "line_no"], 0))
     issued["fact_bookings"] = rows["fact_bookings"]
     write("agg_daily_booking_metrics", running_metrics(
         wh.read_batches("fact_bookings", list(rows["fact_bookings"])), runs, last, metrics_null_keys))

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from skyledger import schemas
-from skyledger.plans import feed, inputs, layers
+from skyledger.plans import feed, inputs, layers, warehouse
 from skyledger.sources.stage import TableDelivery
 from skyledger.sources.tables import TABLES, Warehouse
 from skyledger.streaming import jobs
@@ -66,11 +66,29 @@ def test_jobs_do_not_grow_with_the_files(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
-def test_the_metrics_stream_starts_twice_however_many_files(spark, tmp_path, monkeypatch):
-    files, starts, run = delivery(spark, 6), [], jobs.daily_metrics
+def test_a_table_of_many_runs_has_one_folder(spark):
+    wh = inputs.new_warehouse(spark)
+    plan = layers.replay_per_file(wh, delivery(spark, 5), compact_every=None)
+    for table in TABLES:
+        folders = {f.rsplit("/", 1)[0] for f in wh.history(table).inputFiles()}
+        assert len(folders) == (table != "user_continents"), table
+    # Each run's rows are still told apart, also by a new reader.
+    loaded = Warehouse(spark, wh.root).read("loaded_files", upto_time=plan[2].first_landed_at)
+    assert {r.file_name for r in loaded.collect()} == {r.file_name for r in plan[:3]}
+
+
+@pytest.fixture
+def landed(spark, tmp_path) -> str:
+    """A folder with the tables of six made-up files."""
+    files = delivery(spark, 6)
     files.lines([f"f{f}.csv" for f in range(6)]).write.parquet(f"{tmp_path}/booking_feed.parquet")
     files.listing().write.parquet(f"{tmp_path}/stage_files.parquet")
+    return str(tmp_path)
+
+
+def test_the_metrics_stream_starts_twice_however_many_files(spark, landed, monkeypatch):
+    starts, run = [], jobs.daily_metrics
     monkeypatch.setattr(jobs, "daily_metrics", lambda *args: (starts.append(args), run(*args)))
-    found = jobs.streaming_daily_metrics(spark, str(tmp_path))
+    found = jobs.streaming_daily_metrics(spark, landed)
     assert len(starts) == 2
-    assert rows_of(found) == rows_of(feed.daily_booking_metrics(spark, str(tmp_path)).select(found.columns))
+    assert rows_of(found) == rows_of(feed.daily_booking_metrics(spark, landed).select(found.columns))
