@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from skyledger import schemas
 from skyledger.functions import lenient_date, age_accepted
 from skyledger.operators.dedup import latest_per_key
-from skyledger.sources.stage import accepted_rows, rejected_rows, file_load_plan
+from skyledger.sources.stage import accepted_rows, csv_line, file_load_plan, rejected_rows
 from skyledger.plans.inputs import feed, listing, accepted_in_load_order
 
 
@@ -44,13 +44,15 @@ def duplicate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines repeated exactly (all 18 fields, NULL equal to NULL), with their
     first occurrence in load order, number of copies and number of files."""
     plan = file_load_plan(listing(spark, data_dir)).select("file_name", "load_seq")
-    lines = feed(spark, data_dir).join(plan, "file_name")
-    first = F.min(F.struct("load_seq", "line_no", "file_name"))
-    return (lines.groupBy(*schemas.FEED_FIELDS)
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("file_name").alias("files"))
-            .where(F.col("copies") >= 2)
-            .select(F.col("_first.file_name").alias("first_file"),
+    # Lines are compared by a digest of all their fields, and files by number: the texts stay put.
+    lines = feed(spark, data_dir).join(F.broadcast(plan), "file_name").select(
+        "load_seq", "line_no", F.unhex(F.sha2(csv_line(), 256)).alias("_line"))
+    repeated = (lines.groupBy("_line")
+                .agg(F.min(F.struct("load_seq", "line_no")).alias("_first"),
+                     F.count(F.lit(1)).alias("copies"), F.count_distinct("load_seq").alias("files"))
+                .where(F.col("copies") >= 2))
+    return (repeated.join(F.broadcast(plan), F.col("_first.load_seq") == plan["load_seq"])
+            .select(F.col("file_name").alias("first_file"),
                     F.col("_first.line_no").alias("first_line"), "copies", "files"))
 
 

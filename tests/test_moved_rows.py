@@ -34,3 +34,17 @@ def test_facts_are_numbered_without_their_texts(spark):
     facts = layers.new_facts(found, ["_file_seq", "line_no"], 10)
     assert {(r.line_no, r.booking_key) for r in facts.collect()} == {(4, 11), (5, 12)}
     assert not {"passenger_id", "airport_name"} & set(facts.columns)
+
+
+def test_repeated_lines_are_found_without_moving_their_texts(spark, tmp_path, capsys):
+    """Made-up lines: NULL, empty text and the same text in the next field are all different."""
+    line = lambda n, *first: (f"f{n % 2}.csv", n, *first, *["x"] * (len(schemas.FEED_FIELDS) - 2))
+    rows = [line(1, "a", None), line(2, None, "a"), line(3, "a", ""), line(4, "a", None), line(5, 'a","', "b"),
+            line(6, "a", '","b'), line(7, "a", None)]
+    spark.createDataFrame(rows, schemas.DELIVERED_LINE).write.parquet(f"{tmp_path}/booking_feed.parquet")
+    spark.createDataFrame([("f0.csv", DAY), ("f1.csv", DAY)], schemas.STAGE_LISTING).write.parquet(
+        f"{tmp_path}/stage_files.parquet")
+    found = feed.duplicate_feed_rows(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("f0.csv", 4, 3, 2)]
+    moved = [x for x in plan_of(found, capsys).splitlines() if "HashAggregate" in x or "SortAggregate" in x]
+    assert moved and not any("pilot_name" in x for x in moved)
