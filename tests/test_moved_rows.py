@@ -48,3 +48,19 @@ def test_repeated_lines_are_found_without_moving_their_texts(spark, tmp_path, ca
     assert [tuple(r) for r in found.collect()] == [("f0.csv", 4, 3, 2)]
     moved = [x for x in plan_of(found, capsys).splitlines() if "HashAggregate" in x or "SortAggregate" in x]
     assert moved and not any("pilot_name" in x for x in moved)
+
+
+def test_a_first_load_is_read_without_moving_rows(spark, capsys):
+    """Made-up airports: the first batch is the table, later ones are netted with it."""
+    wh, row = inputs.new_warehouse(spark), "'{}' airport_name, 'C' country_code, 'C' country_name, 'EU' continent"
+    changes = lambda *rows: spark.sql(" UNION ALL ".join(
+        f"SELECT {row.format(name)}, '{action}' change_action, false change_is_update" for name, action in rows))
+    names = lambda: sorted(r.airport_name for r in wh.read("staging_airports").collect())
+    wh.write("staging_airports", 1, changes(("One", "INSERT"), ("Two", "INSERT"), ("Two", "INSERT")))
+    wh.commit(1, "silver", ["staging_airports"], DAY, "")
+    assert "hashpartitioning" not in plan_of(wh.read("staging_airports"), capsys)
+    assert "hashpartitioning" not in plan_of(layers.pending_images(wh, "staging_airports"), capsys)
+    assert names() == ["One", "Two", "Two"]
+    wh.write("staging_airports", 2, changes(("Two", "DELETE"), ("Six", "INSERT")))
+    wh.commit(2, "silver", ["staging_airports"], DAY, "")
+    assert names() == ["One", "Six", "Two"]
