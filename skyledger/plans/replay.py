@@ -19,7 +19,7 @@ from skyledger.functions import full_name
 from skyledger.operators.keys import assign_keys
 from skyledger.operators.merge import CHANGED, INSERTED, UNCHANGED, upsert_changes
 from skyledger.plans import layers
-from skyledger.sources.scratch import written
+from skyledger.sources.scratch import small_table, written
 from skyledger.sources.stage import Delivery
 from skyledger.sources.tables import Warehouse
 
@@ -83,10 +83,10 @@ def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook
             metrics_null_keys: str = "match") -> None:
     """One daily run per file of ``plan`` (in load order) on a new warehouse, each run's clock its
     file's landing. All become visible together; if anything fails, none of them happened."""
-    # One row per file, as the plan: stored, so that later steps read it without Python.
-    runs = F.broadcast(written(wh.spark.createDataFrame(
-        [(r.file_name, i, r.first_landed_at, BATCHES * i - 2, BATCHES * i) for i, r in enumerate(plan, 1)],
-        "file_name string, load_seq bigint, landed_at timestamp_ntz, batch_id bigint, gold bigint"), "runs"))
+    # One row per file, as the plan.
+    runs = F.broadcast(small_table(
+        wh.spark, [(r.file_name, i, r.first_landed_at, BATCHES * i - 2, BATCHES * i) for i, r in enumerate(plan, 1)],
+        "file_name string, load_seq bigint, landed_at timestamp_ntz, batch_id bigint, gold bigint"))
     last = BATCHES * len(plan)
     rows: dict[str, dict[int, int]] = {}  # by table and batch
 
@@ -141,7 +141,7 @@ def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook
                    for name, count in zip(layers.SILVER_PROCS, merged)]
         entries.append((BATCHES * i, layers.GOLD_PROC, rows["fact_bookings"].get(BATCHES * i, 0)))
         audit += [(len(audit) + k, name, n, r.first_landed_at, b) for k, (b, name, n) in enumerate(entries, 1)]
-    write("audit_log", wh.spark.createDataFrame(audit, T.StructType(
+    write("audit_log", small_table(wh.spark, audit, T.StructType(
         [*schemas.AUDIT_LOG.fields, T.StructField("batch_id", T.LongType())])))
 
     high = dict.fromkeys(issued, 0)

@@ -15,6 +15,7 @@ from skyledger.plans import layers
 from skyledger.plans.inputs import (delivery, new_warehouse, last_landing,
                                     warehouse_after_daily_run, warehouse_after_silver,
                                     warehouse_after_replay, accepted_in_load_order)
+from skyledger.sources.scratch import small_table
 from skyledger.sources.tables import TableDroppedError, Warehouse
 
 
@@ -205,7 +206,7 @@ def _batch_files(wh: Warehouse) -> DataFrame:
         if r.layer == "bronze":
             current = r.note
         rows.append((r.batch_id, current))
-    return wh.spark.createDataFrame(sorted(set(rows)), "batch_id bigint, run_file string")
+    return small_table(wh.spark, sorted(set(rows)), "batch_id bigint, run_file string")
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:

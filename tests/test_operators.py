@@ -11,6 +11,7 @@ from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.keys import assign_keys
 from skyledger.operators.merge import classify, upsert_changes
 from skyledger.operators.access import visible_to
+from skyledger.sources.scratch import small_table
 
 T = [dt.datetime(2024, 1, d) for d in range(1, 8)]
 LOG = [  # (id, name, action, time): made-up change rows
@@ -137,3 +138,15 @@ def test_visible_to(spark):
     assert ids("eu_analyst") == [2]
     assert ids("GUEST") == []
     assert ids("ACCOUNTADMIN") == [1, 2, 3, 4, 5]
+
+
+def test_a_small_table_needs_no_task_and_keeps_its_times(spark):
+    rows = [(1, None, dt.datetime(2024, 3, 10, 2, 30)), (None, "b", None)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where that hour was skipped
+    try:
+        table = small_table(spark, rows, "n bigint, s string, t timestamp_ntz")
+        assert table.isLocal() and [tuple(r) for r in table.collect()] == rows
+        assert small_table(spark, [], table.schema).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
