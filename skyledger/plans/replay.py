@@ -57,26 +57,28 @@ def upsert_dimension(wh: Warehouse, table: str, last: int, images: DataFrame, na
     return keys, per_batch(fresh), rows
 
 
-def running_metrics(fact: DataFrame, runs: DataFrame, last: int, null_keys: str) -> DataFrame:
-    """The daily metrics after each run, every group counted over the whole fact by then and
-    stamped anew. With ``null_keys="insert"``, where a group with a NULL column gets another row in
-    every run, only the table after the ``last`` batch: it holds all rows of the earlier ones."""
+def running_metrics(fact: DataFrame, last: int) -> DataFrame:
+    """The daily metrics after each run, every group counted over the whole fact by then. A count
+    that holds from ``batch_id`` to ``_upto`` (at most the ``last`` batch) is one row, so that the
+    rows grow with the fact, not with runs times groups."""
     keys = schemas.METRIC_KEYS
     order = Window.partitionBy(*keys).orderBy("batch_id")
-    counts = (fact.groupBy("batch_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("total_bookings", F.sum("_n").over(order))
-              .withColumn("_next", F.lead("batch_id").over(order)))
     # A count stays as it is until the group's next one; gold batches are BATCHES apart.
-    since, upto = F.col("batch_id"), F.coalesce(F.col("_next") - BATCHES, F.lit(last))
-    if null_keys == "insert":
-        matched = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        counts = counts.where(~matched | F.col("_next").isNull())
-        since = F.when(matched, last).otherwise(since)
+    return (fact.groupBy(*keys, "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("total_bookings", F.sum("_n").over(order))
+            .withColumn("_upto", F.coalesce(F.lead("batch_id").over(order) - BATCHES, F.lit(last)).cast("long")))
+
+
+def inserted_metrics(counts: DataFrame, runs: DataFrame, last: int) -> DataFrame:
+    """Of the ``counts`` of :func:`running_metrics`, the table after the ``last`` batch if a group with
+    a NULL column gets another row in every run: it holds all rows of the earlier ones."""
+    matched = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in schemas.METRIC_KEYS])
+    since = F.when(matched, last).otherwise(F.col("batch_id")).cast("long")
+    rows = counts.where(~matched | (F.col("_upto") == last)).select(
+        *schemas.METRIC_KEYS, "total_bookings",
+        F.explode(F.sequence(since, "_upto", F.lit(BATCHES).cast("long"))).alias("_written_batch"))
     stamps = runs.select(F.col("gold").alias("_written_batch"), F.col("landed_at").alias("last_updated"))
-    rows = counts.select(*keys, "total_bookings", F.explode(F.sequence(
-        since.cast("long"), upto.cast("long"), F.lit(BATCHES).cast("long"))).alias("_written_batch"))
-    return rows.join(stamps, "_written_batch").withColumn(
-        "batch_id", F.lit(last).cast("long") if null_keys == "insert" else F.col("_written_batch"))
+    return rows.join(stamps, "_written_batch").withColumn("batch_id", F.lit(last))
 
 
 def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook = None,
@@ -128,12 +130,17 @@ def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook
         wh, "dim_airports", last, following("staging_airports").where(inserted), "airport_name",
         "airport_key", ["country_name", "continent"])
     note("dim_airports", count)
-    bookings = following("staging_flight_bookings").join(passengers, "passenger_id").join(
-        airports, "airport_name")
+    # Airports first: the many bookings then travel to their passengers with keys, not names.
+    bookings = following("staging_flight_bookings").join(airports, "airport_name").join(
+        passengers, "passenger_id")
     write("fact_bookings", layers.new_facts(bookings, ["batch_id", "_file_seq", "line_no"], 0))
     issued["fact_bookings"] = rows["fact_bookings"]
-    write("agg_daily_booking_metrics", running_metrics(
-        wh.read_batches("fact_bookings", list(rows["fact_bookings"])), runs, last, metrics_null_keys))
+    counts = running_metrics(wh.read_batches("fact_bookings", list(rows["fact_bookings"])), last)
+    if metrics_null_keys == "insert":
+        write("agg_daily_booking_metrics", inserted_metrics(counts, runs, last))
+    else:
+        note("agg_daily_booking_metrics", wh.write_snapshots(
+            "agg_daily_booking_metrics", counts, [BATCHES * i for i in range(1, len(plan) + 1)], last))
 
     audit = []
     for i, r in enumerate(plan, 1):

@@ -77,6 +77,21 @@ def test_a_table_of_many_runs_has_one_folder(spark):
     assert {r.file_name for r in loaded.collect()} == {r.file_name for r in plan[:3]}
 
 
+def test_a_count_that_later_runs_repeat_is_stored_once(spark):
+    wh = inputs.new_warehouse(spark)
+    plan = layers.replay_per_file(wh, delivery(spark, 6), compact_every=None)
+    table, last = "agg_daily_booking_metrics", max(wh.committed_batches("agg_daily_booking_metrics"))
+    stored = spark.read.parquet(wh.partition_path(table, last)).count()
+    assert stored == wh.history("fact_bookings").select("batch_id", *schemas.METRIC_KEYS).distinct().count()
+    assert stored < wh.history(table).count()
+    # Each run still has its own whole table, stamped by it.
+    third = Warehouse(spark, wh.root).read(table, upto_time=plan[2].first_landed_at)
+    facts = wh.read("fact_bookings", upto_time=plan[2].first_landed_at)
+    assert rows_of(third.select(*schemas.METRIC_KEYS, "total_bookings")) == rows_of(
+        facts.groupBy(*schemas.METRIC_KEYS).count())
+    assert {r.last_updated for r in third.collect()} == {plan[2].first_landed_at}
+
+
 @pytest.fixture
 def landed(spark, tmp_path) -> str:
     """A folder with the tables of six made-up files."""
