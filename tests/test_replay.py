@@ -6,7 +6,7 @@ import random
 import pytest
 
 from skyledger import schemas
-from skyledger.plans import feed, inputs, layers, warehouse
+from skyledger.plans import feed, inputs, layers, replay, warehouse
 from skyledger.sources.stage import TableDelivery
 from skyledger.sources.tables import TABLES, Warehouse
 from skyledger.streaming import jobs
@@ -92,6 +92,16 @@ def test_a_count_that_later_runs_repeat_is_stored_once(spark):
     assert {r.last_updated for r in third.collect()} == {plan[2].first_landed_at}
 
 
+def test_versions_of_a_passenger_are_compared_where_their_lines_arrive(spark, capsys):
+    lines = delivery(spark, 3)._lines.selectExpr("*", "1L AS _file_seq", "length(file_name) AS batch_id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        replay.outcomes(layers.silver_sources(lines, "batch_id")[0], "passenger_id", ["age"]).explain()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 @pytest.fixture
 def landed(spark, tmp_path) -> str:
     """A folder with the tables of six made-up files."""
