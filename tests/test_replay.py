@@ -92,6 +92,13 @@ def test_a_count_that_later_runs_repeat_is_stored_once(spark):
     assert {r.last_updated for r in third.collect()} == {plan[2].first_landed_at}
 
 
+def test_runs_and_their_compactions_are_recorded_in_two_steps(spark):
+    wh = inputs.new_warehouse(spark)
+    layers.replay_per_file(wh, delivery(spark, 2), compact_every=1)
+    assert len(wh.compactions("dim_passengers")) == len(wh.compactions("staging_airports")) == 1
+    assert len(wh.run_log().inputFiles()) == 2
+
+
 def test_versions_of_a_passenger_are_compared_where_their_lines_arrive(spark, capsys):
     lines = delivery(spark, 3)._lines.selectExpr("*", "1L AS _file_seq", "length(file_name) AS batch_id")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
