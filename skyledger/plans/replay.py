@@ -19,7 +19,7 @@ from skyledger.functions import full_name
 from skyledger.operators.keys import assign_keys
 from skyledger.operators.merge import CHANGED, INSERTED, UNCHANGED, upsert_changes
 from skyledger.plans import layers
-from skyledger.sources.scratch import small_table, written
+from skyledger.sources.scratch import CODEC, small_table, written
 from skyledger.sources.stage import Delivery
 from skyledger.sources.tables import Warehouse
 
@@ -47,7 +47,7 @@ def upsert_dimension(wh: Warehouse, table: str, last: int, images: DataFrame, na
     """Upsert each batch's ``images`` (one per natural key) into the new dimension ``table``.
     Returns each natural key with its surrogate key, how many keys each batch issued, and how many
     rows it wrote."""
-    found = written(outcomes(images, natural, attrs), "outcomes")
+    found = written(outcomes(images, natural, attrs), "outcomes", CODEC)
     fresh = assign_keys(found.where(F.col("_outcome") == INSERTED), key, ["batch_id", natural], 0)
     keys = fresh.select(natural, key)
     changed = found.where(F.col("_outcome") == CHANGED).join(keys, natural)
@@ -113,7 +113,7 @@ def run_all(wh: Warehouse, delivery: Delivery, plan: list, on_write: layers.Hook
     for source, table, key, attrs in zip(
             layers.silver_sources(pending, "batch_id"), layers.SILVER_TABLES,
             ("passenger_id", "airport_name"), (schemas.PASSENGER_ATTRS, schemas.AIRPORT_COLS[1:])):
-        found = written(outcomes(source, key, attrs), "outcomes")
+        found = written(outcomes(source, key, attrs), "outcomes", CODEC)
         merged.append(per_batch(found))
         write(table, upsert_changes(found, ["batch_id", key, *attrs]))
     write("staging_flight_bookings", layers.silver_bookings(pending, "batch_id"))
