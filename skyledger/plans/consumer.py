@@ -92,7 +92,7 @@ def consume_daily(wh: Warehouse, log: DataFrame) -> list[tuple[dt.date, Consumed
     attrs = ["full_name", "nationality"]
     images = latest_per_key(net.where(n > 0).withColumn("full_name", full_name(
         F.col("first_name"), F.col("last_name"))), ["batch_id", "passenger_id"], ["_inserted_in", *attrs], attrs)
-    _, issued, rows = replay.upsert_dimension(wh, "dim_passengers", images, "passenger_id",
+    _, issued, rows = replay.upsert_dimension(wh, "dim_passengers", len(days), images, "passenger_id",
                                               "passenger_key", attrs)
     runs, high = [], 0
     with wh.transaction():

@@ -11,6 +11,8 @@ from skyledger.operators.dedup import latest_per_key
 from skyledger.operators.keys import assign_keys
 from skyledger.operators.merge import classify, upsert_changes
 from skyledger.operators.access import visible_to
+from skyledger.plans.inputs import new_warehouse
+from skyledger.schemas import ROLE_GRANTS
 from skyledger.sources.scratch import small_table
 
 T = [dt.datetime(2024, 1, d) for d in range(1, 8)]
@@ -150,3 +152,10 @@ def test_a_small_table_needs_no_task_and_keeps_its_times(spark):
         assert small_table(spark, [], table.schema).count() == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tables_are_stored_with_the_smaller_codec(spark):
+    wh = new_warehouse(spark)
+    wh.write("user_continents", 1, small_table(spark, [("made-up role", "EU")], ROLE_GRANTS))
+    files = spark.read.parquet(wh.partition_path("user_continents", 1)).inputFiles()
+    assert files and all(".zstd." in f for f in files)
